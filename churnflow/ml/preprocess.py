@@ -281,11 +281,12 @@ def slot_sources(model: PipelineModel) -> list[tuple[str, str]]:
 
 
 def unseen_condition(model: PipelineModel):
-    """True where a filled categorical value has no code (the value set is
-    the saved vocabulary, applied as an ``InSet`` expression, no join)."""
+    """True where a categorical value has no code; apply it to filled rows.
+    The value set is the saved vocabulary, applied as an ``InSet``
+    expression, so no join is needed."""
     cond = F.lit(False)
     for c, labels in vocabulary(model).items():
-        cond = cond | ~F.col(c).isin(*labels)
+        cond = cond | F.coalesce(~F.col(c).isin(*labels), F.lit(True))
     return cond
 
 

@@ -24,7 +24,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnflow.ml.preprocess import FEATURES, Recipe, fit_preprocessing, slot_sources, unseen_condition
+from churnflow.ml.preprocess import (
+    FEATURES,
+    Recipe,
+    filler_of,
+    fit_preprocessing,
+    slot_sources,
+    unseen_condition,
+)
 from churnflow.operators.metrics import confusion_aggs, roc_area_hard_expr
 
 LABEL = "label"
@@ -37,8 +44,14 @@ def logistic(reg_param: float = 0.0, max_iter: int = 100, tol: float = 1e-6) ->
 
 
 def encode(preprocess: PipelineModel, df: DataFrame) -> DataFrame:
-    """Apply fitted preprocessing to rows whose categories all have codes."""
-    return preprocess.transform(df.where(~unseen_condition(preprocess)))
+    """Apply fitted preprocessing; the indexer leaves out rows whose filled
+    category has no code (report those with :func:`uncoded_rows`)."""
+    return preprocess.transform(df)
+
+
+def uncoded_rows(preprocess: PipelineModel, df: DataFrame) -> DataFrame:
+    """Rows whose category, after filling, has no saved code."""
+    return filler_of(preprocess).transform(df).where(unseen_condition(preprocess))
 
 
 @dataclass(frozen=True)

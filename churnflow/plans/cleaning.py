@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from churnflow.operators import cleaning as cl
 from churnflow.plans.inputs import csv_lines, months, roles
 from churnflow.roles import Roles
+from churnflow.runtime import new_run_dir
 from churnflow.sources.csv_lines import numeric_tokens_as_double, parse_csv_lines
 from churnflow.sources.json_lines import read_json_run, write_json_run
 
@@ -120,3 +121,14 @@ def json_export_roundtrip_in(spark: SparkSession, base_dir: str, root: str,
     cleaned = load_clean_subscribers(spark, base_dir)
     write_json_run(cleaned, root, run_id)
     return read_json_run(spark, root, run_id, cleaned.schema)
+
+
+def json_export_roundtrip(spark: SparkSession, base_dir: str,
+                          run_id: str = "export-0001") -> DataFrame:
+    """JSON Lines round trip of the cleaned extract under the shared folder."""
+    return json_export_roundtrip_in(spark, base_dir, new_run_dir(spark, "json-export"), run_id)
+
+
+def quarantine_unlabelled_rows_written(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantine and labelled tables written under the shared folder."""
+    return quarantine_unlabelled(spark, base_dir, new_run_dir(spark, "quarantine"))

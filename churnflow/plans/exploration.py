@@ -170,3 +170,31 @@ def explore_subscribers(spark: SparkSession, base_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# An analyst's question over the cleaned extract: churn rate by plan pair.
+ANALYST_SQL = """
+SELECT internationalplan, voicemailplan,
+       COUNT(*) AS rows,
+       SUM(CASE WHEN churn = 'Yes' THEN 1 ELSE 0 END) AS churners,
+       AVG(CASE WHEN churn = 'Yes' THEN 1.0 ELSE 0.0 END) AS churn_rate,
+       AVG(numbercustomerservicecalls) AS mean_service_calls
+FROM subscribers_clean
+WHERE churn IN ('Yes', 'No')
+GROUP BY internationalplan, voicemailplan
+"""
+
+
+def sql_over_view(spark: SparkSession, df: DataFrame, view: str, sql: str) -> DataFrame:
+    """Name a table for the session and run SQL over it; Catalyst plans the
+    SQL exactly as it would the same DataFrame calls."""
+    df.createOrReplaceTempView(view)
+    return spark.sql(sql)
+
+
+def adhoc_sql_over_extract(spark: SparkSession, base_dir: str,
+                           sql: str = ANALYST_SQL) -> DataFrame:
+    """Register the cleaned extract as ``subscribers_clean`` and run SQL on it."""
+    from churnflow.plans.cleaning import load_clean_subscribers
+
+    return sql_over_view(spark, load_clean_subscribers(spark, base_dir), "subscribers_clean", sql)

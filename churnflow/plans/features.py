@@ -24,6 +24,7 @@ from churnflow.operators.cleaning import fit_means, fill_numeric_exprs
 from churnflow.operators.ordered import exact_quantiles
 from churnflow.operators.profiling import unpivot_text
 from churnflow.operators.splits import part_counts, with_fold
+from churnflow.runtime import new_run_dir
 from churnflow.plans.inputs import ROW_KEY, fitting_rows, roles, split_rows, train_part
 
 PARTS = ("train", "holdout")
@@ -199,3 +200,8 @@ def reduced_feature_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     df = split_rows(spark, base_dir, r)
     pre = fit_preprocessing(reduced_recipe(r), train_part(df))
     return encode(pre, df).select(ROW_KEY, "split", vector_to_array(FEATURES).alias("features"))
+
+
+def fitted_preprocessing_state_saved(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fitted state read back from a saved copy under the shared folder."""
+    return saved_preprocessing_state(spark, base_dir, new_run_dir(spark, "preprocess-state"))
