@@ -125,10 +125,10 @@ def curve_areas_from_counts(counts: DataFrame) -> DataFrame:
     fp = N - F.col("cum_neg") + neg
     tp_prev = tp - pos
     fp_prev = fp - neg
-    recall = tp / P
-    recall_prev = tp_prev / P
-    prec = tp / (tp + fp)
-    prec_prev = F.when(tp_prev + fp_prev > 0, tp_prev / (tp_prev + fp_prev)).otherwise(prec)
+    recall = F.try_divide(tp, P)
+    recall_prev = F.try_divide(tp_prev, P)
+    prec = F.try_divide(tp, tp + fp)
+    prec_prev = F.when(tp_prev + fp_prev > 0, F.try_divide(tp_prev, tp_prev + fp_prev)).otherwise(prec)
     negs_below = F.col("cum_neg").cast("double") - neg
     agg = rows.agg(
         F.sum(pos * (negs_below + neg / F.lit(2.0))).alias("__roc_num"),
@@ -138,7 +138,8 @@ def curve_areas_from_counts(counts: DataFrame) -> DataFrame:
     # An empty input leaves P and N null, so both areas are null.
     return agg.select(
         F.when((F.col("__P") > 0) & (F.col("__N") > 0),
-               F.col("__roc_num") / (F.col("__P").cast("double") * F.col("__N").cast("double")))
+               F.try_divide(F.col("__roc_num"),
+                            F.col("__P").cast("double") * F.col("__N").cast("double")))
         .alias("roc_area"),
         F.when(F.col("__P") > 0, F.col("__pr")).alias("pr_area"),
     )
