@@ -237,15 +237,21 @@ def preprocessing_pipeline(recipe: Recipe, handle_invalid: str = "skip") -> Pipe
 
 
 def fit_preprocessing(recipe: Recipe, df: DataFrame) -> PipelineModel:
-    """Fit the stages; a categorical with fewer than two levels is an error."""
-    fitted = preprocessing_pipeline(recipe).fit(df)
-    indexer = stage_of(fitted, StringIndexerModel)
-    if indexer is not None:
-        single = [c for c, labels in zip(recipe.categoricals, indexer.labelsArray)
-                  if len(labels) < 2]
-        if single:
-            raise ValueError(f"categorical columns with a single level: {', '.join(single)}")
-    return fitted
+    """Fit the stages in order, as ``Pipeline.fit`` does, checking after the
+    indexer that every categorical has at least two levels (one level would
+    leave it no slot); the error names the columns."""
+    fitted = []
+    current = df
+    for stage in preprocessing_pipeline(recipe).getStages():
+        model = stage.fit(current) if isinstance(stage, Estimator) else stage
+        if isinstance(model, StringIndexerModel):
+            single = [c for c, labels in zip(model.getInputCols(), model.labelsArray)
+                      if len(labels) < 2]
+            if single:
+                raise ValueError(f"categorical columns with a single level: {', '.join(single)}")
+        current = model.transform(current)
+        fitted.append(model)
+    return PipelineModel(stages=fitted)
 
 
 def stage_of(model: PipelineModel, kind: type):
