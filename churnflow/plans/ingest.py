@@ -44,3 +44,13 @@ def malformed_profiles_per_file(spark: SparkSession, base_dir: str) -> DataFrame
 def ingest_subscriber_csv_written(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parsed rows appended to a typed table under the shared folder."""
     return ingest_subscriber_csv_to(spark, base_dir, new_run_dir(spark, "csv-ingest"))
+
+
+def csv_file_line_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per CSV drop: parsed, skipped (blank or header) and quarantined lines."""
+    return parse_subscriber_csv(spark, base_dir).file_counts
+
+
+def csv_quarantined_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """CSV lines set aside for a wrong field count, with their text."""
+    return parse_subscriber_csv(spark, base_dir).quarantine
