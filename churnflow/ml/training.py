@@ -71,9 +71,13 @@ def hard_roc_area(predictions: DataFrame) -> float | None:
 
 def cross_validate(df: DataFrame, recipe: Recipe, reg_params: Sequence[float], k: int,
                    max_iter: int, fold_col: str = "fold",
-                   parallelism: int = 2) -> list[FoldMetric]:
+                   parallelism: int | None = None) -> list[FoldMetric]:
     """Per candidate and fold, the hard ROC area on the fold's rows of a
-    pipeline (preprocessing and model) fitted on the other folds."""
+    pipeline (preprocessing and model) fitted on the other folds.
+
+    Folds run concurrently (``parallelism`` threads, k by default): each
+    fold's jobs are small, so running them side by side keeps the cluster
+    busy.  Each concurrent fold caches its own training features."""
 
     def one_fold(f: int) -> list[FoldMetric]:
         train = df.where(F.col(fold_col) != f)
@@ -92,7 +96,7 @@ def cross_validate(df: DataFrame, recipe: Recipe, reg_params: Sequence[float], k
         finally:
             features.unpersist()
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, parallelism or k)) as pool:
         per_fold = list(pool.map(one_fold, range(k)))
     return [m for fold in per_fold for m in fold]
 

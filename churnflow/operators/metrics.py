@@ -8,6 +8,7 @@ ever holds all scores.  Ratios with a zero denominator are null.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -102,11 +103,25 @@ def score_counts(df: DataFrame, label: str, score: str, positive: float = 1.0) -
     )
 
 
+def _one_row(counts: DataFrame, compute) -> DataFrame:
+    """Evaluate a one-row result over ``counts`` with the counts computed
+    once: the result reads them in several branches (range cuts, range
+    totals, windows, totals), which would otherwise each rescan the input."""
+    spark = counts.sparkSession
+    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        result = compute(counts)
+        row = result.first()
+    finally:
+        counts.unpersist()
+    return spark.createDataFrame([tuple(row)], result.schema)
+
+
 def curve_areas(df: DataFrame, label: str = "label", score: str = "score",
                 positive: float = 1.0) -> DataFrame:
     """Exact ROC and PR areas of a continuous score; tied scores form one
     curve point.  One row: roc_area, pr_area."""
-    return curve_areas_from_counts(score_counts(df, label, score, positive))
+    return _one_row(score_counts(df, label, score, positive), curve_areas_from_counts)
 
 
 def curve_areas_from_counts(counts: DataFrame) -> DataFrame:
@@ -172,5 +187,5 @@ def binned_counts(counts: DataFrame, bins: int = 1000) -> DataFrame:
 def roc_area_binned(df: DataFrame, label: str = "label", score: str = "score",
                     bins: int = 1000, positive: float = 1.0) -> DataFrame:
     """ROC area after grouping scores into at most ``bins`` bins; one row."""
-    counts = binned_counts(score_counts(df, label, score, positive), bins)
-    return curve_areas_from_counts(counts).select("roc_area")
+    return _one_row(score_counts(df, label, score, positive),
+                    lambda c: curve_areas_from_counts(binned_counts(c, bins)).select("roc_area"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,18 +60,21 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
 def exact_quantiles(df: DataFrame, column: str, probabilities: Sequence[float]) -> DataFrame:
     """(edge_index, q, edge): for each q the smallest value v such that at
     least q*n of the n non-null values are <= v.  NaN should be removed or
-    filled by the caller."""
-    counts = value_counts(df, column)
-    cum = running_totals(counts, "value", ["n"])
-    total = counts.agg(F.sum("n").alias("__total"))
-    with_total = cum.crossJoin(F.broadcast(total))
-    firsts = with_total.agg(*[
-        F.min(F.when(F.col("cum_n") >= F.lit(float(q)) * F.col("__total"), F.col("value")))
-        .cast("double").alias(f"__e{i}")
-        for i, q in enumerate(probabilities)
-    ])
-    return firsts.select(F.inline(F.array(*[
-        F.struct(F.lit(i + 1).alias("edge_index"), F.lit(float(q)).alias("q"),
-                 F.col(f"__e{i}").alias("edge"))
-        for i, q in enumerate(probabilities)
-    ])))
+    filled by the caller.
+
+    The per-value counts are computed once and reused by every branch; the
+    edges (one value per q) are the only data that reach the driver."""
+    spark = df.sparkSession
+    counts = value_counts(df, column).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cum = running_totals(counts, "value", ["n"])
+        total = counts.agg(F.sum("n").alias("__total"))
+        firsts = cum.crossJoin(F.broadcast(total)).agg(*[
+            F.min(F.when(F.col("cum_n") >= F.lit(float(q)) * F.col("__total"), F.col("value")))
+            .cast("double").alias(f"__e{i}")
+            for i, q in enumerate(probabilities)
+        ]).first()
+    finally:
+        counts.unpersist()
+    rows = [(i + 1, float(q), firsts[f"__e{i}"]) for i, q in enumerate(probabilities)]
+    return spark.createDataFrame(rows, "edge_index INT, q DOUBLE, edge DOUBLE")

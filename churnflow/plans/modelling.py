@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnflow.ml import training as tr
-from churnflow.ml.bundle import load_bundle, save_bundle
+from churnflow.ml.bundle import latest_version, load_bundle, save_bundle
 from churnflow.ml.preprocess import (
     GapFiller,
     Recipe,
@@ -28,7 +28,8 @@ from churnflow.operators.cleaning import (
 )
 from churnflow.operators.splits import with_fold
 from churnflow.plans.inputs import ROW_KEY, holdout_part, months, roles, split_rows, train_part
-from churnflow.runtime import new_run_dir
+from churnflow.runtime import new_run_dir, shared_dir
+from churnflow.sources.tables import COLUMN_ROLES, read_table
 
 JOB_GRID = (0.1, 0.01)
 JOB_FOLDS = 5
@@ -48,7 +49,7 @@ class TrainResult:
 
 def train_churn_model_to(spark: SparkSession, base_dir: str, bundle_root: str,
                          reg_params: Sequence[float] = JOB_GRID, k: int = JOB_FOLDS,
-                         max_iter: int = JOB_MAX_ITER, parallelism: int = 2,
+                         max_iter: int = JOB_MAX_ITER, parallelism: int | None = None,
                          exact_bins: bool = True) -> TrainResult:
     """The training job.
 
@@ -83,10 +84,38 @@ def train_churn_model_to(spark: SparkSession, base_dir: str, bundle_root: str,
     return TrainResult(candidates, tr.fold_metrics_frame(spark, metrics), excluded, version)
 
 
+def input_fingerprint(spark: SparkSession, base_dir: str) -> str:
+    """A digest of the files behind the training input; a change of input
+    files gives a new fingerprint."""
+    import hashlib
+
+    files = sorted(months(spark, base_dir).inputFiles()) + sorted(
+        read_table(spark, base_dir, COLUMN_ROLES).inputFiles())
+    return hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
+
+
+def trained_bundle(spark: SparkSession, base_dir: str) -> str:
+    """The bundle root of the training job for this input, under the
+    session's shared folder: an existing committed bundle trained on the same
+    input files is reused (train once, score many); otherwise the job runs
+    first."""
+    root = bundle_root_for(spark, base_dir)
+    try:
+        latest_version(spark, root)
+    except FileNotFoundError:
+        train_churn_model_to(spark, base_dir, root)
+    return root
+
+
+def bundle_root_for(spark: SparkSession, base_dir: str) -> str:
+    """Where the training job keeps the bundles of one input."""
+    return f"{shared_dir(spark)}/bundles/{input_fingerprint(spark, base_dir)}"
+
+
 def train_churn_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Train and save a bundle under the session's shared folder; one row per
-    tuning candidate."""
-    return train_churn_model_to(spark, base_dir, new_run_dir(spark, "bundle")).candidates
+    """Train and commit a new bundle version for this input under the
+    session's shared folder; one row per tuning candidate."""
+    return train_churn_model_to(spark, base_dir, bundle_root_for(spark, base_dir)).candidates
 
 
 def cv_fold_metrics(spark: SparkSession, base_dir: str, k: int = JOB_FOLDS,
@@ -154,7 +183,7 @@ class StudyModels:
 
 
 def study_models(spark: SparkSession, base_dir: str, seed: int = 24,
-                 parallelism: int = 2) -> StudyModels:
+                 parallelism: int | None = None) -> StudyModels:
     """The notebook's modelling: rank the full recipe's inputs with a seeded
     forest, refit preprocessing on the reduced recipe, then fit a plain model
     and a model tuned by 3-fold cross-validation, all on the training part."""
