@@ -198,3 +198,34 @@ def adhoc_sql_over_extract(spark: SparkSession, base_dir: str,
     from churnflow.plans.cleaning import load_clean_subscribers
 
     return sql_over_view(spark, load_clean_subscribers(spark, base_dir), "subscribers_clean", sql)
+
+
+def stray_plan_spellings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Plan values that differ from their trimmed lower-case form, such as
+    ' yes' or 'YES': (column_name, value, normalized, rows).  The encoder
+    gives each such spelling a code of its own, so this is the list to fix
+    at the source.  Counted per value map-side, then filtered."""
+    r = roles(spark, base_dir)
+    long = prof.unpivot_text(months(spark, base_dir), r.categoricals)
+    counts = long.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(
+        F.count(F.lit(1)).alias("rows"))
+    normalized = F.lower(F.trim(F.col("value")))
+    return counts.where(F.col("value") != normalized).select(
+        "column_name", "value", normalized.alias("normalized"), "rows")
+
+
+def monthly_churn_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Churn rate per bill month over the latest extract of each subscriber
+    month (re-extracts replace originals, repeats count once):
+    (bill_month, subscribers, churners, churn_rate), labelled rows only."""
+    from churnflow.operators.cleaning import latest_per_key
+
+    r = roles(spark, base_dir)
+    cols = ["row_id", "subscriber_id", "bill_month", "extracted_at", r.label]
+    latest = latest_per_key(months(spark, base_dir).select(*cols),
+                            ["subscriber_id", "bill_month"], ["extracted_at", "row_id"])
+    labelled = labelled_rows(latest, r)
+    return labelled.groupBy("bill_month").agg(
+        F.count(F.lit(1)).alias("subscribers"),
+        F.count_if(F.col(r.label) == F.lit(r.positive)).alias("churners"),
+    ).withColumn("churn_rate", F.col("churners") / F.col("subscribers"))

@@ -25,6 +25,8 @@ JOBS = {
     "rows_per_source_file": exploration.rows_per_source_file,
     "column_means": exploration.column_means,
     "column_modes": exploration.column_modes,
+    "stray_plan_spellings": exploration.stray_plan_spellings,
+    "monthly_churn_rate": exploration.monthly_churn_rate,
     "impute_mean": cleaning.impute_mean,
     "impute_mode": cleaning.impute_mode,
     "load_clean_subscribers": cleaning.load_clean_subscribers,
