@@ -262,11 +262,17 @@ def stage_of(model: PipelineModel, kind: type):
 
 
 def vocabulary(model: PipelineModel) -> dict[str, list[str]]:
-    """Learned codes per categorical: position in the list is the code."""
-    indexer = stage_of(model, StringIndexerModel)
-    if indexer is None:
-        return {}
-    return dict(zip(indexer.getInputCols(), [list(x) for x in indexer.labelsArray]))
+    """Learned codes per categorical: position in the list is the code.
+    Gathers every indexer stage, single- or multi-column."""
+    out: dict[str, list[str]] = {}
+    for stage in model.stages:
+        if not isinstance(stage, StringIndexerModel):
+            continue
+        if stage.isSet("inputCols"):
+            out.update(zip(stage.getInputCols(), [list(x) for x in stage.labelsArray]))
+        else:
+            out[stage.getInputCol()] = list(stage.labelsArray[0])
+    return out
 
 
 def slot_sources(model: PipelineModel) -> list[tuple[str, str]]:

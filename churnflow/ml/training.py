@@ -32,6 +32,7 @@ from churnflow.ml.preprocess import (
     slot_sources,
     unseen_condition,
 )
+from churnflow.ml.folds import fold_preprocessing
 from churnflow.operators.metrics import confusion_aggs, roc_area_hard_expr
 
 LABEL = "label"
@@ -71,18 +72,21 @@ def hard_roc_area(predictions: DataFrame) -> float | None:
 
 def cross_validate(df: DataFrame, recipe: Recipe, reg_params: Sequence[float], k: int,
                    max_iter: int, fold_col: str = "fold",
-                   parallelism: int | None = None) -> list[FoldMetric]:
+                   parallelism: int | None = None, shared_fit: bool = True) -> list[FoldMetric]:
     """Per candidate and fold, the hard ROC area on the fold's rows of a
     pipeline (preprocessing and model) fitted on the other folds.
 
     Folds run concurrently (``parallelism`` threads, k by default): each
     fold's jobs are small, so running them side by side keeps the cluster
-    busy.  Each concurrent fold caches its own training features."""
+    busy.  Each concurrent fold caches its own training features.  With
+    ``shared_fit`` the folds' fill values and code tables come from two
+    shared grouped passes (:mod:`churnflow.ml.folds`) instead of k fits."""
+    shared = fold_preprocessing(df, recipe, fold_col, k, parallelism) if shared_fit else None
 
     def one_fold(f: int) -> list[FoldMetric]:
         train = df.where(F.col(fold_col) != f)
         valid = df.where(F.col(fold_col) == f)
-        pre = fit_preprocessing(recipe, train)
+        pre = shared[f] if shared is not None else fit_preprocessing(recipe, train)
         features = pre.transform(train).select(FEATURES, LABEL).persist()
         try:
             scored_valid = encode(pre, valid)

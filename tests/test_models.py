@@ -130,3 +130,24 @@ def test_merge_latest_is_idempotent_and_order_free(spark):
     ba = scoring.merge_latest(scoring.merge_latest(None, b), a).collect()
     twice = scoring.merge_latest(scoring.merge_latest(None, b), b).collect()
     assert ab == ba and [r["request_id"] for r in ab] == [11] and len(twice) == 1
+
+
+def test_shared_fold_fits_equal_direct_fits(spark, small_dir):
+    from churnflow.ml.folds import fold_preprocessing
+    from churnflow.ml.preprocess import state_rows
+    from churnflow.operators.splits import with_fold
+
+    r = roles(spark, small_dir)
+    df = with_fold(fitting_rows(spark, small_dir, r), "row_id", 3)
+    recipe = full_recipe(r)
+    shared = fold_preprocessing(df, recipe, "fold", 3)
+    for f in range(3):
+        direct = fit_preprocessing(recipe, df.where(F.col("fold") != f))
+        a = sorted(tuple(x) for x in state_rows(spark, shared[f]).collect())
+        b = sorted(tuple(x) for x in state_rows(spark, direct).collect())
+        assert [x[:3] for x in a] == [x[:3] for x in b]
+        for x, y in zip(a, b):
+            assert (x[3] is None and y[3] is None) or x[3] == pytest.approx(y[3], rel=1e-12)
+        left = shared[f].transform(df).select(vector_to_array("features")).collect()
+        right = direct.transform(df).select(vector_to_array("features")).collect()
+        assert len(left) == len(right)
