@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnflow.functions.gaps import missing
+from churnflow.functions.gaps import missing, present_double
 from churnflow.operators import profiling as prof
 from churnflow.operators.cleaning import drop_repeated_rows, labelled_rows
 from churnflow.plans.inputs import fitting_rows, months, roles
@@ -133,43 +133,66 @@ def column_modes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def explore_subscribers(spark: SparkSession, base_dir: str) -> DataFrame:
     """The notebook's exploration as one long report: (section, column_name,
-    key, value).  Sections: schema, missing, class_balance, summary,
-    service_calls, voicemail_plan, crosstab_international_plan."""
+    key, churn, value).  Sections: schema, missing, summary, class_balance,
+    service_calls, voicemail_plan, crosstab_international_plan; grouped
+    sections give the grouping column's value in ``key`` and the label value
+    in ``churn``.
+
+    Two passes over the extract: one aggregate for gap counts and numeric
+    summaries, and one grouping-sets aggregate for every grouped count
+    (label alone, and label with service calls, voicemail plan and
+    international plan), each combined map-side."""
     df = months(spark, base_dir)
+    label, calls, voicemail, intl = "churn", "numbercustomerservicecalls", "voicemailplan", \
+        "internationalplan"
 
-    def text(c: str):
+    def text(c) -> Column:
         return F.col(c).cast("string")
 
-    def rows(section: str, frame: DataFrame, column, key, value) -> DataFrame:
-        return frame.select(F.lit(section).alias("section"), column.alias("column_name"),
-                            key.alias("key"), value.cast("double").alias("value"))
-
-    parts = [
-        rows("schema", prof.schema_report(spark, df), F.col("column_name"),
-             F.col("data_type"), F.col("position")),
-        rows("missing", prof.missing_profile(df), F.col("column_name"), F.lit(None).cast("string"),
-             F.col("missing")),
-        rows("class_balance", prof.class_balance(df, "churn"), F.lit("churn"), text("churn"),
-             F.col("rows")),
+    schema = prof.schema_report(spark, df).select(
+        F.lit("schema").alias("section"), "column_name", F.col("data_type").alias("key"),
+        F.lit(None).cast("string").alias("churn"), F.col("position").cast("double").alias("value"))
+
+    missing_structs = [F.struct(F.lit("missing").alias("section"), F.lit(c).alias("column_name"),
+                                F.lit(None).cast("string").alias("key"),
+                                F.lit(None).cast("string").alias("churn"),
+                                F.count_if(missing(df, c)).cast("double").alias("value"))
+                       for c in df.columns]
+    summary_structs = []
+    for c in SUMMARY_COLUMNS:
+        v = present_double(df, c)
+        for stat, expr in (("count", F.count(v).cast("double")), ("mean", F.avg(v)),
+                           ("stddev", F.stddev_samp(v)), ("min", F.min(v)), ("max", F.max(v))):
+            summary_structs.append(F.struct(F.lit("summary").alias("section"),
+                                            F.lit(c).alias("column_name"), F.lit(stat).alias("key"),
+                                            F.lit(None).cast("string").alias("churn"),
+                                            expr.alias("value")))
+    one_row = df.agg(F.array(*missing_structs, *summary_structs).alias("r")).select(F.inline("r"))
+
+    sets = [[label], [calls, label], [voicemail, label], [intl, label]]
+    grouped = df.groupingSets(sets, label, calls, voicemail, intl).agg(
+        F.count(F.lit(1)).cast("double").alias("value"), F.grouping_id().alias("gid"))
+    # grouping_id bits follow the grouping columns (label, calls, voicemail,
+    # intl); a set's id has a 1 for every column it leaves out.
+    gid = {(label,): 0b0111, (calls, label): 0b0011, (voicemail, label): 0b0101,
+           (intl, label): 0b0110}
+    sections = [
+        ("class_balance", (label,), F.lit(label), F.lit(None).cast("string")),
+        ("service_calls", (calls, label), F.lit(calls), text(calls)),
+        ("voicemail_plan", (voicemail, label), F.lit(voicemail), text(voicemail)),
+        ("crosstab_international_plan", (intl, label), F.lit(intl), text(intl)),
     ]
-    summary = prof.numeric_summary(df, SUMMARY_COLUMNS)
-    for stat in ("count", "mean", "stddev", "min", "max"):
-        parts.append(rows("summary", summary, F.col("column_name"), F.lit(stat), F.col(stat)))
-    calls = prof.grouped_counts(df, ["numbercustomerservicecalls", "churn"], "n")
-    parts.append(rows("service_calls", calls, F.lit("numbercustomerservicecalls"),
-                      F.concat_ws("|", text("numbercustomerservicecalls"), text("churn")),
-                      F.col("n")))
-    plan = prof.grouped_counts(df, ["voicemailplan", "churn"], "n")
-    parts.append(rows("voicemail_plan", plan, F.lit("voicemailplan"),
-                      F.concat_ws("|", text("voicemailplan"), text("churn")), F.col("n")))
-    ct = prof.crosstab(df, "internationalplan", "churn", LABEL_VALUES)
-    for c in ("no_count", "yes_count", "other_count"):
-        parts.append(rows("crosstab_international_plan", ct, F.lit(c), text("internationalplan"),
-                          F.col(c)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    section = F.lit(None).cast("string")
+    column_name = F.lit(None).cast("string")
+    key = F.lit(None).cast("string")
+    for name, cols, col_expr, key_expr in sections:
+        hit = F.col("gid") == F.lit(gid[cols])
+        section = F.when(hit, F.lit(name)).otherwise(section)
+        column_name = F.when(hit, col_expr).otherwise(column_name)
+        key = F.when(hit, key_expr).otherwise(key)
+    counts = grouped.select(section.alias("section"), column_name.alias("column_name"),
+                            key.alias("key"), text(label).alias("churn"), "value")
+    return schema.unionByName(one_row).unionByName(counts)
 
 
 # An analyst's question over the cleaned extract: churn rate by plan pair.
