@@ -132,7 +132,7 @@ def column_modes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def explore_subscribers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The notebook's exploration as one long report: (section, column_name,
+    """The exploratory analysis as one long report: (section, column_name,
     key, churn, value).  Sections: schema, missing, summary, class_balance,
     service_calls, voicemail_plan, crosstab_international_plan; grouped
     sections give the grouping column's value in ``key`` and the label value

@@ -184,7 +184,7 @@ class StudyModels:
 
 def study_models(spark: SparkSession, base_dir: str, seed: int = 24,
                  parallelism: int | None = None) -> StudyModels:
-    """The notebook's modelling: rank the full recipe's inputs with a seeded
+    """The model study: rank the full recipe's inputs with a seeded
     forest, refit preprocessing on the reduced recipe, then fit a plain model
     and a model tuned by 3-fold cross-validation, all on the training part."""
     r = roles(spark, base_dir)

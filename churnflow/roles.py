@@ -12,8 +12,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The notebook's reduced recipe keeps the plans plus these six numerics, in
-# this order (the order of its hand-picked list, not schema order).
+# The reduced recipe keeps the plans plus these six hand-picked numerics, in
+# this order (the order they were picked in, not schema order).
 REDUCED_NUMERIC_ORDER = (
     "numbercustomerservicecalls",
     "totaldaycharge",

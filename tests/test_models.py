@@ -120,6 +120,7 @@ def test_training_job_saves_a_bundle_and_picks_one(spark, small_dir, work_dir):
 
 
 def test_merge_latest_is_idempotent_and_order_free(spark):
+    # Two made-up scored requests of one subscriber.
     cols = "subscriber_id BIGINT, request_id BIGINT, sent_at TIMESTAMP, probability DOUBLE, prediction DOUBLE"
     a = spark.sql("SELECT 1L AS subscriber_id, 10L AS request_id, TIMESTAMP'2024-01-01' AS sent_at, "
                   "0.1 AS probability, 0.0 AS prediction").selectExpr(

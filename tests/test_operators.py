@@ -123,6 +123,7 @@ def test_mode_ignores_gaps_and_breaks_ties_low(spark):
 
 
 def test_mode_keeps_stray_spellings(spark):
+    # Made-up plan values with stray spellings.
     df = spark.createDataFrame([(" yes",), ("YES",), ("yes",), ("yes",), ("",)], "plan STRING")
     out = sorted(r["plan"] for r in impute_mode(df, ["plan"]).collect())
     assert out == [" yes", "YES", "yes", "yes", "yes"]
@@ -199,6 +200,7 @@ def test_drop_repeated_rows_treats_nan_and_null_as_equal(spark):
 
 
 def test_latest_per_key_prefers_later_extract_then_larger_id(spark):
+    # Made-up extracts: a re-extract, a tie broken by row id, an exact repeat.
     df = spark.createDataFrame(
         [(1, 10, "2024-01-02", 1), (2, 10, "2024-01-03", 1), (3, 10, "2024-01-03", 1),
          (3, 10, "2024-01-03", 1), (4, 11, "2024-01-01", 2)],
