@@ -58,7 +58,8 @@ def train_churn_model_to(spark: SparkSession, base_dir: str, bundle_root: str,
     remains, tunes the L2 strength by k-fold cross-validation on the hard
     ROC area with preprocessing refitted inside each fold, refits the winner
     on all input and saves preprocessing and model as one committed bundle
-    under ``bundle_root``."""
+    under ``bundle_root``, with the candidates, the per-fold metrics and the
+    count of excluded rows beside it."""
     r = roles(spark, base_dir)
     raw = months(spark, base_dir)
     data = with_label(labelled_rows(raw, r), r)
@@ -79,9 +80,12 @@ def train_churn_model_to(spark: SparkSession, base_dir: str, bundle_root: str,
     choice = tr.choose(metrics, reg_params)
     best = next(rp for rp, _, chosen in choice if chosen)
     pre, model = tr.fit_pipeline(recipe, data, best, max_iter)
-    version = save_bundle(spark, bundle_root, pre, model)
     candidates = spark.createDataFrame(choice, "reg_param DOUBLE, mean_roc_area DOUBLE, chosen BOOLEAN")
-    return TrainResult(candidates, tr.fold_metrics_frame(spark, metrics), excluded, version)
+    fold_frame = tr.fold_metrics_frame(spark, metrics)
+    excluded_frame = spark.createDataFrame([(excluded,)], "excluded_rows BIGINT")
+    version = save_bundle(spark, bundle_root, pre, model, reports={
+        "candidates": candidates, "fold_metrics": fold_frame, "excluded": excluded_frame})
+    return TrainResult(candidates, fold_frame, excluded, version)
 
 
 def input_fingerprint(spark: SparkSession, base_dir: str) -> str:

@@ -117,6 +117,8 @@ def test_training_job_saves_a_bundle_and_picks_one(spark, small_dir, work_dir):
         vals = [f["roc_area_hard"] for f in folds if f["reg_param"] == r["reg_param"]]
         assert r["mean_roc_area"] == pytest.approx(sum(vals) / len(vals))
     assert load_bundle(spark, work_dir) is not None
+    saved = spark.read.parquet(f"{result.version}/excluded").first()["excluded_rows"]
+    assert saved == result.excluded_rows
 
 
 def test_merge_latest_is_idempotent_and_order_free(spark):
