@@ -122,3 +122,39 @@ def test_json_round_trip_keeps_microseconds(spark, work_dir):
     df = spark.sql("SELECT TIMESTAMP'2024-03-04 05:06:07.123456' AS t, '' AS e, 'ÅÉ x' AS s")
     write_json_run(df, work_dir, "run-2")
     assert read_json_run(spark, work_dir, "run-2", df.schema).collect() == df.collect()
+
+
+def test_subscriber_csv_files(spark, small_dir, work_dir):
+    from churnflow.sources.files import read_subscriber_csv
+
+    r = _roles(spark, small_dir)
+    header = ",".join(r.schema_order)
+    # A made-up CSV drop: a full row, a row with missing tokens, junk and NaN.
+    body = "\n".join([
+        header,
+        "No,1,no,yes,0,1.5,2,3.5,4.5,5,6.5,7.5,8,9.5,10.5,11,12.5,13",
+        'Yes, ,"",no,abc,NaN,2,3.5,4.5,5, ,7.5,8,9.5,10.5,11,12.5,13',
+    ]) + "\n"
+    path = f"{work_dir}/drop.csv"
+    spark.createDataFrame([(body,)], "value STRING").coalesce(1).write.text(path)
+    rows = read_subscriber_csv(spark, path, r).collect()
+    assert len(rows) == 2
+    full, gaps = sorted(rows, key=lambda x: x["churn"])
+    assert full["accountlength"] == 1 and full["totaldayminutes"] == 1.5
+    assert gaps["accountlength"] is None            # one space
+    assert gaps["voicemailplan"] == "no"
+    assert gaps["numbervmailmessages"] is None      # junk in an integer field
+    assert math.isnan(gaps["totaldayminutes"])      # NaN
+    assert gaps["totalevecharge"] is None           # one space in a double field
+
+
+def test_profile_json_files(spark, work_dir):
+    from churnflow.sources.files import read_profiles_json
+
+    # Made-up profile lines, one of them cut off.
+    body = '{"age": 30, "name": "Ann"}\n{"name": "Bo", "age": 41}\n{"age": 5\n'
+    path = f"{work_dir}/profiles.json"
+    spark.createDataFrame([(body,)], "value STRING").coalesce(1).write.text(path)
+    rows = sorted(read_profiles_json(spark, path).collect(), key=lambda x: x["age"] or 0)
+    assert [(x["age"], x["name"]) for x in rows] == [(None, None), (30, "Ann"), (41, "Bo")]
+    assert rows[0]["_corrupt_record"] == '{"age": 5'
