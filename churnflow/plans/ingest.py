@@ -23,10 +23,13 @@ def ingest_subscriber_csv_to(spark: SparkSession, base_dir: str, out_dir: str) -
     """Append typed rows to ``<out_dir>/rows``, write malformed lines to
     ``<out_dir>/quarantine`` and per-file line counts to
     ``<out_dir>/file_counts``; return the appended table."""
-    parsed = parse_subscriber_csv(spark, base_dir)
-    parsed.rows.write.mode("append").parquet(f"{out_dir}/rows")
-    parsed.quarantine.write.mode("append").parquet(f"{out_dir}/quarantine")
-    parsed.file_counts.write.mode("append").parquet(f"{out_dir}/file_counts")
+    parsed = parse_csv_lines(csv_lines(spark, base_dir), roles(spark, base_dir), persist=True)
+    try:
+        parsed.rows.write.mode("append").parquet(f"{out_dir}/rows")
+        parsed.quarantine.write.mode("append").parquet(f"{out_dir}/quarantine")
+        parsed.file_counts.write.mode("append").parquet(f"{out_dir}/file_counts")
+    finally:
+        parsed.release()
     return spark.read.parquet(f"{out_dir}/rows")
 
 
