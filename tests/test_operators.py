@@ -207,3 +207,50 @@ def test_latest_per_key_prefers_later_extract_then_larger_id(spark):
         "row_id INT, sub INT, at STRING, month INT")
     out = sorted(latest_per_key(df, ["sub", "month"], ["at", "row_id"]).collect())
     assert [(r["row_id"], r["sub"]) for r in out] == [(3, 10), (4, 11)]
+
+
+def test_validation_names_every_failing_column(spark, small_dir):
+    from churnflow.plans.inputs import roles
+
+    r = roles(spark, small_dir)
+    # Made-up rows: a NaN numeric, an empty plan and a null plan at once.
+    cols = ", ".join(f"{c} STRING" if c in (r.label, *r.categoricals) else f"{c} DOUBLE"
+                     for c in r.schema_order)
+    values = {c: 1.0 for c in r.numerics}
+    values.update({r.label: "No", "internationalplan": "", "voicemailplan": None,
+                   "totaldaycharge": float("nan")})
+    df = spark.createDataFrame([tuple(values[c] for c in r.schema_order)], cols)
+    from churnflow.operators.cleaning import completeness_violations, require_complete
+
+    with pytest.raises(MissingValuesError) as err:
+        require_complete(df, r, list(r.schema_order))
+    assert set(err.value.columns) == {"internationalplan", "voicemailplan", "totaldaycharge"}
+    assert {x["column_name"] for x in completeness_violations(df, r).collect()} == set(err.value.columns)
+
+
+def test_quarantine_and_remainder_cover_the_input(spark, odd_dir):
+    from churnflow.operators.cleaning import split_unlabelled
+    from churnflow.plans.inputs import months
+
+    df = months(spark, odd_dir)
+    bad, good = split_unlabelled(df, "churn")
+    assert bad.count() + good.count() == df.count()
+    assert good.where("churn IS NULL OR churn = ''").count() == 0
+    assert {r["reason"] for r in bad.select("reason").distinct().collect()} <= {"label_null", "label_empty"}
+
+
+def test_batch_fills_come_from_the_batch(spark):
+    from pyspark.ml import PipelineModel
+
+    from churnflow.ml.preprocess import GapFillerModel
+    from churnflow.operators.cleaning import FillValues
+    from churnflow.plans.scoring import with_batch_fills
+
+    saved = PipelineModel(stages=[GapFillerModel.from_fill_values(FillValues({"x": 100.0}, {"p": "a"}))])
+    # A made-up batch whose own mean and mode differ from the saved ones.
+    batch = spark.createDataFrame([(1.0, "b"), (3.0, "b"), (None, None)], "x DOUBLE, p STRING")
+    refit = with_batch_fills(saved, batch)
+    rows = refit.transform(batch).collect()
+    assert rows[2]["x"] == 2.0 and rows[2]["p"] == "b"
+    kept = saved.transform(batch).collect()
+    assert kept[2]["x"] == 100.0 and kept[2]["p"] == "a"
