@@ -92,19 +92,23 @@ def churn_rate_by_market(spark: SparkSession, base_dir: str) -> DataFrame:
 def rows_per_source_file(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per landing file: rows, distinct rows, unlabelled rows, extract time range.
 
-    Distinct rows are counted by de-duplicating (source_file, every column)
-    once and counting per file, instead of a distinct count per group."""
+    Rows equal in ``row_id`` are copies of one delivered row, so distinct
+    rows are distinct row ids: (file, row_id) pairs are combined map-side
+    and then counted per file, shuffling two columns instead of whole rows."""
     df = months(spark, base_dir)
-    per_file = df.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("rows"),
+    per_row = df.groupBy("source_file", "row_id").agg(
+        F.count(F.lit(1)).alias("copies"),
         F.count_if(missing(df, "churn", empty_text=True)).alias("unlabelled"),
         F.min("extracted_at").alias("first_extracted"),
         F.max("extracted_at").alias("last_extracted"),
     )
-    distinct = drop_repeated_rows(df).groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("distinct_rows"))
-    return per_file.join(distinct, "source_file").select(
-        "source_file", "rows", "distinct_rows", "unlabelled", "first_extracted", "last_extracted")
+    return per_row.groupBy("source_file").agg(
+        F.sum("copies").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.sum("unlabelled").alias("unlabelled"),
+        F.min("first_extracted").alias("first_extracted"),
+        F.max("last_extracted").alias("last_extracted"),
+    )
 
 
 def approx_distinct_subscribers_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
