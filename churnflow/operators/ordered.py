@@ -57,6 +57,19 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
     )
 
 
+def quantiles_from_counts(counts: DataFrame, probabilities: Sequence[float]) -> list[float | None]:
+    """For (value, n) rows, one per distinct value, the smallest value whose
+    cumulative count reaches q times the total, for each q."""
+    cum = running_totals(counts, "value", ["n"])
+    total = counts.agg(F.sum("n").alias("__total"))
+    firsts = cum.crossJoin(F.broadcast(total)).agg(*[
+        F.min(F.when(F.col("cum_n") >= F.lit(float(q)) * F.col("__total"), F.col("value")))
+        .cast("double").alias(f"__e{i}")
+        for i, q in enumerate(probabilities)
+    ]).first()
+    return [firsts[f"__e{i}"] for i in range(len(probabilities))]
+
+
 def exact_quantiles(df: DataFrame, column: str, probabilities: Sequence[float]) -> DataFrame:
     """(edge_index, q, edge): for each q the smallest value v such that at
     least q*n of the n non-null values are <= v.  NaN should be removed or
@@ -67,14 +80,8 @@ def exact_quantiles(df: DataFrame, column: str, probabilities: Sequence[float])
     spark = df.sparkSession
     counts = value_counts(df, column).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        cum = running_totals(counts, "value", ["n"])
-        total = counts.agg(F.sum("n").alias("__total"))
-        firsts = cum.crossJoin(F.broadcast(total)).agg(*[
-            F.min(F.when(F.col("cum_n") >= F.lit(float(q)) * F.col("__total"), F.col("value")))
-            .cast("double").alias(f"__e{i}")
-            for i, q in enumerate(probabilities)
-        ]).first()
+        edges = quantiles_from_counts(counts, probabilities)
     finally:
         counts.unpersist()
-    rows = [(i + 1, float(q), firsts[f"__e{i}"]) for i, q in enumerate(probabilities)]
+    rows = [(i + 1, float(q), e) for i, (q, e) in enumerate(zip(probabilities, edges))]
     return spark.createDataFrame(rows, "edge_index INT, q DOUBLE, edge DOUBLE")
