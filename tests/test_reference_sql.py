@@ -83,9 +83,11 @@ def test_job_matches_reference_sql(spark, request, name, folder):
     assert rows_match(got, expected, rel=1e-7, ordered=name in ORDERED) is None
 
 
-def test_json_round_trip_matches_cleaned_rows(spark, small_dir, work_dir):
-    expected = duck(small_dir).sql(reference_sql()["json_export_roundtrip"]).fetchall()
-    got = cleaning.json_export_roundtrip_in(spark, small_dir, work_dir, "run-1").collect()
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_json_round_trip_matches_cleaned_rows(spark, request, folder, work_dir):
+    base = request.getfixturevalue(folder)
+    expected = duck(base).sql(reference_sql()["json_export_roundtrip"]).fetchall()
+    got = cleaning.json_export_roundtrip_in(spark, base, work_dir, "run-1").collect()
     assert rows_match(got, expected, rel=1e-12) is None
 
 
