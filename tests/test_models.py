@@ -154,3 +154,19 @@ def test_shared_fold_fits_equal_direct_fits(spark, small_dir):
         left = shared[f].transform(df).select(vector_to_array("features")).collect()
         right = direct.transform(df).select(vector_to_array("features")).collect()
         assert len(left) == len(right)
+
+
+def test_outlier_in_a_fold_does_not_shape_its_own_fill_values(spark):
+    from churnflow.ml.folds import fold_preprocessing
+    from churnflow.ml.preprocess import Recipe, filler_of
+
+    # Made-up rows: fold 0 holds an outlier and a gap; the plan gaps sit in fold 1.
+    rows = [(0, 1e6, "no"), (0, None, "yes"), (1, 2.0, None), (1, 4.0, "no"),
+            (2, 6.0, "no"), (2, 8.0, "yes")]
+    df = spark.createDataFrame(rows, "fold INT, x DOUBLE, p STRING")
+    recipe = Recipe(categoricals=("p",), numerics=("x",), binned=None)
+    models = fold_preprocessing(df, recipe, "fold", 3)
+    fills = [filler_of(m).fill_values() for m in models]
+    assert fills[0].means["x"] == pytest.approx(5.0)          # outlier in fold 0 left out
+    assert fills[1].means["x"] == pytest.approx((1e6 + 6 + 8) / 3)
+    assert fills[0].modes["p"] == "no" and fills[2].modes["p"] == "no"
