@@ -1,0 +1,91 @@
+"""A table that keeps one row per key and takes in deliveries one at a time.
+
+Rows lie in buckets by a hash of the key.  A merge rewrites only the buckets
+it touches, into a fresh folder, and then commits by renaming one small file
+that names each bucket's current folder and all deliveries merged so far.  A
+merge that stops before its commit leaves the table as it was.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from churnflow.operators.cleaning import latest_per_key
+
+BUCKET = "__bucket"
+
+
+@dataclass
+class TableState:
+    """What the newest commit says."""
+
+    version: int = 0
+    folders: dict[str, str] = field(default_factory=dict)
+    deliveries: list[str] = field(default_factory=list)
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str,
+                 order: list[str], buckets: int = 16):
+        self.spark, self.root, self.schema = spark, root, schema
+        self.key, self.order, self.buckets = key, order, buckets
+
+    def _files(self):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits")
+        return jvm, path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def state(self) -> TableState:
+        """The last committed state; an empty one before the first commit."""
+        _, folder, files = self._files()
+        if not files.exists(folder):
+            return TableState()
+        names = [status.getPath().getName() for status in files.listStatus(folder)]
+        versions = [int(n.removesuffix(".json")) for n in names if n.endswith(".json")]
+        if not versions:
+            return TableState()
+        path = f"{folder}/{max(versions)}.json"
+        return TableState(**json.loads(self.spark.read.text(path, wholetext=True).first()[0]))
+
+    def _commit(self, state: TableState) -> None:
+        jvm, folder, files = self._files()
+        files.mkdirs(folder)
+        draft = jvm.org.apache.hadoop.fs.Path(f"{folder}/{uuid.uuid4().hex}.draft")
+        out = files.create(draft)
+        out.write(json.dumps(state.__dict__).encode())
+        out.close()
+        final = jvm.org.apache.hadoop.fs.Path(f"{folder}/{state.version}.json")
+        if files.exists(final) or not files.rename(draft, final):
+            raise RuntimeError(f"another merge committed version {state.version} of {self.root}")
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def rows(self) -> DataFrame:
+        """The current rows."""
+        return self._read(sorted(self.state().folders.values()))
+
+    def merge(self, rows: DataFrame, delivery: str) -> None:
+        """Take in a delivery, keeping per key the row that comes last in ``order``.
+
+        A delivery merged before is left out.  Deliveries may come in any order.
+        """
+        state = self.state()
+        if delivery in state.deliveries:
+            return
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+        touched = [str(r[0]) for r in rows.select(bucket).distinct().collect()]
+        current = self._read([state.folders[b] for b in touched if b in state.folders])
+        merged = latest_per_key(current.unionByName(rows.select(*self.schema.names)), [self.key], self.order)
+        attempt = f"{self.root}/data/{uuid.uuid4().hex}"
+        merged.withColumn(BUCKET, bucket).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(attempt)
+        folders = state.folders | {b: f"{attempt}/{BUCKET}={b}" for b in touched}
+        self._commit(TableState(state.version + 1, folders, [*state.deliveries, delivery]))
