@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from churnflow.runtime import new_run_dir
 from churnflow.plans.inputs import csv_lines, profile_lines, roles
 from churnflow.sources.csv_lines import CsvParse, parse_csv_lines
-from churnflow.sources.profile_json import parse_profile_lines
+from churnflow.sources.profile_json import malformed_counts, parse_profile_lines
 
 
 def parse_subscriber_csv(spark: SparkSession, base_dir: str) -> CsvParse:
@@ -35,8 +35,18 @@ def ingest_subscriber_csv_to(spark: SparkSession, base_dir: str, out_dir: str) -
 
 def ingest_profile_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profiles under ``age INT, name STRING``, one row per non-blank line,
-    malformed lines flagged."""
-    return parse_profile_lines(profile_lines(spark, base_dir)).rows
+    malformed lines flagged and counted per file under the shared folder."""
+    return ingest_profile_json_to(spark, base_dir, new_run_dir(spark, "profile-ingest"))
+
+
+def ingest_profile_json_to(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Write the parsed profiles to ``<out_dir>/rows`` and the malformed lines
+    per file to ``<out_dir>/file_counts``; return the rows."""
+    parsed = parse_profile_lines(profile_lines(spark, base_dir))
+    parsed.rows.write.parquet(f"{out_dir}/rows")
+    rows = spark.read.parquet(f"{out_dir}/rows")
+    malformed_counts(rows).write.parquet(f"{out_dir}/file_counts")
+    return rows
 
 
 def malformed_profiles_per_file(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -55,7 +55,11 @@ def parse_profile_lines(lines: DataFrame, body_col: str = "body") -> ProfilePars
         age.cast("int").alias("age"), name.alias("name"),
         (~F.col("__obj")).alias("malformed"),
     )
-    per_file = rows.groupBy("file_name").agg(
+    return ProfileParse(rows, malformed_counts(rows))
+
+
+def malformed_counts(rows: DataFrame) -> DataFrame:
+    """Lines and malformed lines per file."""
+    return rows.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if("malformed").alias("malformed")
     )
-    return ProfileParse(rows, per_file)

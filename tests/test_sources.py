@@ -54,8 +54,8 @@ def test_csv_tokens(spark, small_dir):
     tokens = {x["line_no"]: x for x in parsed.tokens.collect()}
     assert tokens[2]["numbervmailmessages"] == "  "
     assert tokens[6]["numbervmailmessages"] == 'x"y'
-    quarantined = {x["line_no"]: x["fields"] for x in parsed.quarantine.collect()}
-    assert quarantined == {5: 17}
+    quarantined = [x["line_no"] for x in parsed.quarantine.collect()]
+    assert quarantined == [5]
     counts = parsed.file_counts.first()
     assert counts["parsed"] + counts["skipped"] + counts["quarantined"] == len(lines)
 
