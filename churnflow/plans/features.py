@@ -69,8 +69,8 @@ def fold_fill_values(spark: SparkSession, base_dir: str, k: int = 5) -> DataFram
     """Per fold and numeric column, the mean over rows outside the fold.
 
     One grouped pass gives each fold's sum and count of present values; a
-    fold's leave-out mean is (total - fold) sums over (total - fold) counts,
-    so the table is scanned once whatever k is."""
+    fold's leave-out mean is the other folds' sums over their counts, so the
+    table is scanned once whatever k is."""
     r = roles(spark, base_dir)
     df = with_fold(fitting_rows(spark, base_dir, r), ROW_KEY, k)
     cols = list(r.numerics)
@@ -79,18 +79,12 @@ def fold_fill_values(spark: SparkSession, base_dir: str, k: int = 5) -> DataFram
         *[F.count(present_double(df, c)).alias(f"__n{i}") for i, c in enumerate(cols)],
     )
     folds = spark.range(k).select(F.col("id").cast("int").alias("fold"))
-    full = F.broadcast(folds).join(per_fold, "fold", "left").fillna(0)
-    totals = per_fold.agg(
-        *[F.sum(f"__s{i}").alias(f"__ts{i}") for i in range(len(cols))],
-        *[F.sum(f"__n{i}").alias(f"__tn{i}") for i in range(len(cols))],
-    )
-    joined = full.crossJoin(F.broadcast(totals))
-    structs = []
-    for i, c in enumerate(cols):
-        n = F.col(f"__tn{i}") - F.col(f"__n{i}")
-        s = F.col(f"__ts{i}") - F.col(f"__s{i}")
-        structs.append(F.struct(F.lit(c).alias("column_name"),
-                                F.when(n > 0, s / n).alias("mean")))
+    others = per_fold.withColumnRenamed("fold", "other")
+    joined = folds.join(others, F.col("fold") != F.col("other"), "left").groupBy("fold").agg(
+        *[F.sum(f"__{x}{i}").alias(f"__{x}{i}") for i in range(len(cols)) for x in "sn"])
+    structs = [F.struct(F.lit(c).alias("column_name"),
+                        F.when(F.col(f"__n{i}") > 0, F.col(f"__s{i}") / F.col(f"__n{i}")).alias("mean"))
+               for i, c in enumerate(cols)]
     return joined.select("fold", F.inline(F.array(*structs)))
 
 
