@@ -50,9 +50,18 @@ def clean_extract(df: DataFrame, r: Roles, validate: bool = True) -> CleanLoad:
 
 
 def load_clean_subscribers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The whole extract, cleaned: every row and column, numerics as doubles."""
-    r = roles(spark, base_dir)
-    return clean_extract(months(spark, base_dir), r).rows
+    """The whole extract, cleaned: every row and column, numerics as doubles.
+    Unlabelled rows are reported under the shared folder."""
+    return load_clean_subscribers_to(spark, base_dir, new_run_dir(spark, "clean-load"))
+
+
+def load_clean_subscribers_to(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """The cleaned extract; rows without a label are written to
+    ``<out_dir>/unlabelled`` with the reason."""
+    loaded = clean_extract(months(spark, base_dir), roles(spark, base_dir))
+    loaded.unlabelled.select("row_id", "subscriber_id", "bill_month", "source_file", "reason") \
+        .write.parquet(f"{out_dir}/unlabelled")
+    return loaded.rows
 
 
 def completeness_violations(spark: SparkSession, base_dir: str) -> DataFrame:

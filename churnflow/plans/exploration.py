@@ -138,17 +138,17 @@ def column_modes(spark: SparkSession, base_dir: str) -> DataFrame:
 def explore_subscribers(spark: SparkSession, base_dir: str) -> DataFrame:
     """The exploratory analysis as one long report: (section, column_name,
     key, churn, value).  Sections: schema, missing, summary, class_balance,
-    service_calls, voicemail_plan, crosstab_international_plan; grouped
+    service_calls, voicemail_plan, crosstab_international_plan, crosstab_account_length; grouped
     sections give the grouping column's value in ``key`` and the label value
     in ``churn``.
 
     Two passes over the extract: one aggregate for gap counts and numeric
     summaries, and one grouping-sets aggregate for every grouped count
-    (label alone, and label with service calls, voicemail plan and
-    international plan), each combined map-side."""
+    (label alone, and label with service calls, voicemail plan,
+    international plan and account length), each combined map-side."""
     df = months(spark, base_dir)
-    label, calls, voicemail, intl = "churn", "numbercustomerservicecalls", "voicemailplan", \
-        "internationalplan"
+    label, calls, voicemail, intl, length = "churn", "numbercustomerservicecalls", \
+        "voicemailplan", "internationalplan", "accountlength"
 
     def text(c) -> Column:
         return F.col(c).cast("string")
@@ -173,18 +173,20 @@ def explore_subscribers(spark: SparkSession, base_dir: str) -> DataFrame:
                                             expr.alias("value")))
     one_row = df.agg(F.array(*missing_structs, *summary_structs).alias("r")).select(F.inline("r"))
 
-    sets = [[label], [calls, label], [voicemail, label], [intl, label]]
-    grouped = df.groupingSets(sets, label, calls, voicemail, intl).agg(
+    sets = [[label], [calls, label], [voicemail, label], [intl, label],
+            [length, label]]
+    grouped = df.groupingSets(sets, label, calls, voicemail, intl, length).agg(
         F.count(F.lit(1)).cast("double").alias("value"), F.grouping_id().alias("gid"))
     # grouping_id bits follow the grouping columns (label, calls, voicemail,
-    # intl); a set's id has a 1 for every column it leaves out.
-    gid = {(label,): 0b0111, (calls, label): 0b0011, (voicemail, label): 0b0101,
-           (intl, label): 0b0110}
+    # intl, length); a set's id has a 1 for every column it leaves out.
+    gid = {(label,): 0b01111, (calls, label): 0b00111, (voicemail, label): 0b01011,
+           (intl, label): 0b01101, (length, label): 0b01110}
     sections = [
         ("class_balance", (label,), F.lit(label), F.lit(None).cast("string")),
         ("service_calls", (calls, label), F.lit(calls), text(calls)),
         ("voicemail_plan", (voicemail, label), F.lit(voicemail), text(voicemail)),
         ("crosstab_international_plan", (intl, label), F.lit(intl), text(intl)),
+        ("crosstab_account_length", (length, label), F.lit(length), text(length)),
     ]
     section = F.lit(None).cast("string")
     column_name = F.lit(None).cast("string")

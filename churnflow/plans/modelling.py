@@ -28,7 +28,7 @@ from churnflow.operators.cleaning import (
 )
 from churnflow.operators.splits import with_fold
 from churnflow.plans.inputs import ROW_KEY, holdout_part, months, roles, split_rows, train_part
-from churnflow.runtime import new_run_dir, shared_dir
+from churnflow.runtime import new_run_dir, durable_dir
 from churnflow.sources.tables import COLUMN_ROLES, read_table
 
 JOB_GRID = (0.1, 0.01)
@@ -89,13 +89,13 @@ def train_churn_model_to(spark: SparkSession, base_dir: str, bundle_root: str,
 
 
 def input_fingerprint(spark: SparkSession, base_dir: str) -> str:
-    """A digest of the files behind the training input; a change of input
-    files gives a new fingerprint."""
-    import hashlib
-
-    files = sorted(months(spark, base_dir).inputFiles()) + sorted(
-        read_table(spark, base_dir, COLUMN_ROLES).inputFiles())
-    return hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
+    """A digest of the files behind the training input: their paths, sizes and
+    times of change, so input rewritten in place gives a new fingerprint."""
+    about = [F.col(f"_metadata.{c}").alias(c)
+             for c in ("file_path", "file_size", "file_modification_time")]
+    files = months(spark, base_dir).select(*about).union(
+        read_table(spark, base_dir, COLUMN_ROLES).select(*about)).distinct()
+    return files.agg(F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()[0]
 
 
 def trained_bundle(spark: SparkSession, base_dir: str) -> str:
@@ -113,7 +113,7 @@ def trained_bundle(spark: SparkSession, base_dir: str) -> str:
 
 def bundle_root_for(spark: SparkSession, base_dir: str) -> str:
     """Where the training job keeps the bundles of one input."""
-    return f"{shared_dir(spark)}/bundles/{input_fingerprint(spark, base_dir)}"
+    return f"{durable_dir(spark)}/bundles/{input_fingerprint(spark, base_dir)}"
 
 
 def train_churn_model(spark: SparkSession, base_dir: str) -> DataFrame:

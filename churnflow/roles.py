@@ -80,8 +80,6 @@ class Roles:
             .orderBy(F.col("position"))
             .collect()
         )
-        if len(rows) > 10_000:
-            raise ValueError("role table is not a schema description")
         order = tuple(r["column_name"] for r in rows)
         labels = [r["column_name"] for r in rows if r["role"] == "label"]
         if len(labels) != 1:

@@ -33,6 +33,12 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def durable_dir(spark: SparkSession) -> str:
+    """Where files outlive the application: the configured shared folder itself,
+    below which Spark gives each application a folder of its own."""
+    return (spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)).rstrip("/")
+
+
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, not yet existing path under the shared folder for one run."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
