@@ -26,6 +26,8 @@ FILTERS = {2: 8, 3: 8, 4: 8, 5: 8}
 WIDEST = max(FILTERS)
 #: Labelled windows trained on, at most, and windows taken from one text.
 SAMPLE_WINDOWS, WINDOWS_PER_TEXT = 8_000, 4
+#: Windows that training looks at, repeats counted.
+SEEN_WINDOWS = 32_000
 UNKNOWN = "und"
 _FOLD = SPACED.fold.astype(np.uint8)
 _ASCII_LETTER = np.zeros(256, bool)
@@ -73,8 +75,9 @@ class ByteNetwork:
         scores = np.exp(scores - scores.max(axis=1, keepdims=True))
         return scores / scores.sum(axis=1, keepdims=True)
 
-    def train(self, windows: np.ndarray, labels: np.ndarray, epochs: int = 2, rate: float = 0.01) -> None:
+    def train(self, windows: np.ndarray, labels: np.ndarray, rate: float = 0.01) -> None:
         """Adam on the cross-entropy; gradients flow through each filter's best place only."""
+        epochs = -(-SEEN_WINDOWS // len(windows))
         random = np.random.default_rng(5)
         weights = [self.embed, self.filters, self.bias, self.out, self.out_bias]
         moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]

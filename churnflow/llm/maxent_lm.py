@@ -90,7 +90,7 @@ def features(tokens: Tokens, classes: np.ndarray) -> np.ndarray:
     """Weight rows of the words before each token."""
     def back(values: np.ndarray, steps: int, start) -> np.ndarray:
         moved = np.full(len(values), start, values.dtype)
-        moved[steps:] = values[: len(values) - steps] if steps else values
+        moved[steps:] = values[: max(0, len(values) - steps)]
         return np.where(tokens.place >= steps, moved, start)
 
     kinds = classes[tokens.endings].astype(np.uint64)

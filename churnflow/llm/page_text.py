@@ -66,7 +66,7 @@ def text_blocks(page: str) -> list[tuple[str, str, int]]:
     """Blocks of visible text outside menus and the like: container path, text, characters in links."""
     blocks: list[tuple[str, str, int]] = []
     #: Open block elements: tag, path up to it, whether it or one above is around the article.
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
+    stack: list[tuple[str, str, bool]] = [("", "page", False)]
     held: list[str] = []
     links, in_link, place, outside = 0, False, 0, 0
 

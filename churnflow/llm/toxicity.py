@@ -43,7 +43,7 @@ PATTERNS = (
 )
 _PATTERNS = [re.compile(p, re.I) for p in PATTERNS]
 #: Labelled texts learned from, at most, per label; voters found in them; words of the classifier.
-SAMPLE_TEXTS, FOUND_VOTERS, FEATURES = 4_000, 60, 1_000
+SAMPLE_TEXTS, FOUND_VOTERS, FEATURES = 2_500, 60, 400
 #: Log-odds that a known label adds to the votes: labels are wrong in about 2 % of texts.
 LABEL_ODDS = 3.9
 #: Inflected insults share a stem, here a word's first bytes.  A stem counts
