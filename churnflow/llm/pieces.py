@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 SPACE = "▁"
 #: Encodings of distinct words and tested token pairs remembered by each Python worker.
-KEPT_WORDS, KEPT_PAIRS = 800_000, 1_000_000
+KEPT_WORDS, KEPT_PAIRS = 300_000, 500_000
 _CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+$")
 
 
