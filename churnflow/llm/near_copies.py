@@ -211,10 +211,18 @@ def near_copy_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
         .where("n > 1")
         .select("bucket", "centre")
     )
+    # A document meets one centre per band at most.  Tying it and its centres to
+    # the smallest of them connects the same documents with far fewer edges, as
+    # many documents share their centres.
     stars = (
         members.join(centres, "bucket")
-        .where("node != centre")
-        .select(F.col("centre").alias("a"), F.col("node").alias("b"))
+        .groupBy("node")
+        .agg(F.collect_set("centre").alias("centres"))
+        .select(
+            F.array_min("centres").alias("a"),
+            F.explode(F.array_union("centres", F.array("node"))).alias("b"),
+        )
+        .where("a != b")
         .distinct()
     )
     near = components(stars)
