@@ -127,13 +127,13 @@ def cut_windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return windows, rows, used
 
 
-def has_letter(column: pa.Array, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Whether each text holds a letter of any script."""
+def has_letter(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether each text of a run holds a letter of any script."""
     seen = np.zeros(len(data) + 1, np.int64)
     np.cumsum(_ASCII_LETTER[data], out=seen[1:])
     found = seen[offsets[1:]] > seen[offsets[:-1]]
     for i in np.flatnonzero(~found & (np.diff(offsets) > 0)):
-        found[i] = any(map(str.isalpha, column[int(i)].as_py()))
+        found[i] = any(map(str.isalpha, data[offsets[i] : offsets[i + 1]].tobytes().decode("utf-8", "ignore")))
     return found
 
 
@@ -199,19 +199,20 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFram
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         net = model.value
         for batch in batches:
-            column = batch.column("text")
-            data, offsets = text_bytes(column)
+            data, offsets = text_bytes(batch.column("text"))
+            known = np.zeros(batch.num_rows, bool)
             scores = np.zeros((batch.num_rows, len(net.classes) if net else 1))
             for first, last in row_runs(offsets) if net else ():
                 begin, end = offsets[first], offsets[last]
                 local = offsets[first : last + 1] - begin
+                known[first:last] = has_letter(data[begin:end], local)
                 windows, rows, used = cut_windows(data[begin:end], local)
                 for part in range(0, len(windows), 256):
                     chosen = slice(part, part + 256)
                     chances = net.predict(windows[chosen]) * used[chosen, None]
                     np.add.at(scores, rows[chosen] + first, chances)
             lengths = np.maximum(np.diff(offsets), 1)
-            known = has_letter(column, data, offsets) & (scores.sum(axis=1) > 0)
+            known &= scores.sum(axis=1) > 0
             best = scores.argmax(axis=1)
             score = np.where(known, scores[np.arange(len(best)), best] / lengths, 0.0)
             names = [net.classes[b] if k else UNKNOWN for b, k in zip(best, known)]
