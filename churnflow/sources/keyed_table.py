@@ -10,14 +10,13 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from churnflow.operators.cleaning import latest_per_key
-
 BUCKET = "__bucket"
 
 
@@ -32,9 +31,9 @@ class TableState:
 
 class KeyedTable:
     def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str,
-                 order: list[str], buckets: int = 16):
+                 combine: Callable[[DataFrame, DataFrame], DataFrame], buckets: int = 16):
         self.spark, self.root, self.schema = spark, root, schema
-        self.key, self.order, self.buckets = key, order, buckets
+        self.key, self.combine, self.buckets = key, combine, buckets
 
     def _files(self):
         jvm = self.spark.sparkContext._jvm
@@ -74,9 +73,10 @@ class KeyedTable:
         return self._read(sorted(self.state().folders.values()))
 
     def merge(self, rows: DataFrame, delivery: str) -> None:
-        """Take in a delivery, keeping per key the row that comes last in ``order``.
+        """Take in a delivery, combining its rows with the current ones of their buckets.
 
-        A delivery merged before is left out.  Deliveries may come in any order.
+        A delivery merged before is left out.  Deliveries may come in any order
+        if ``combine`` gives the same rows in any order.
         """
         state = self.state()
         if delivery in state.deliveries:
@@ -84,7 +84,7 @@ class KeyedTable:
         bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
         touched = [str(r[0]) for r in rows.select(bucket).distinct().collect()]
         current = self._read([state.folders[b] for b in touched if b in state.folders])
-        merged = latest_per_key(current.unionByName(rows.select(*self.schema.names)), [self.key], self.order)
+        merged = self.combine(current, rows.select(*self.schema.names))
         attempt = f"{self.root}/data/{uuid.uuid4().hex}"
         merged.withColumn(BUCKET, bucket).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(attempt)
         folders = state.folders | {b: f"{attempt}/{BUCKET}={b}" for b in touched}

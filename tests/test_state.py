@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from churnflow.ml.folds import _fold_means
 from churnflow.plans.modelling import input_fingerprint
-from churnflow.plans.scoring import merge_batches
+from churnflow.plans.scoring import merge_batches, merge_latest
 from churnflow.roles import Roles
 from churnflow.sources.csv_lines import parse_csv_lines
 from churnflow.sources.keyed_table import KeyedTable
@@ -58,7 +58,7 @@ def test_a_merge_stopped_before_its_commit_changes_nothing(spark, work_dir, monk
         with pytest.raises(KeyboardInterrupt):
             merge_batches(spark, second, "batch", work_dir)
     schema = second.drop("batch").schema
-    table = KeyedTable(spark, work_dir, schema, "subscriber_id", ["sent_at", "request_id"])
+    table = KeyedTable(spark, work_dir, schema, "subscriber_id", merge_latest)
     assert _latest(table.rows()) == {1: 10}
     assert _latest(merge_batches(spark, second, "batch", work_dir)) == {1: 12}
     versions = table.state().version
