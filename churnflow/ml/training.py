@@ -20,7 +20,6 @@ from pyspark.ml.classification import (
     LogisticRegressionModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,11 +139,6 @@ def fit_pipeline(recipe: Recipe, train: DataFrame, reg_param: float, max_iter: i
     return pre, model
 
 
-def probability_columns(scored: DataFrame) -> DataFrame:
-    """Flatten MLlib outputs: probability of class 1.0 as a double."""
-    return scored.withColumn("p1", vector_to_array("probability")[1])
-
-
 def coefficient_rows(pre: PipelineModel, model: LogisticRegressionModel) -> list[tuple[str, float]]:
     names = [name for name, _ in slot_sources(pre)]
     coefs = model.coefficients.toArray().tolist()

@@ -147,6 +147,15 @@ def labelled_rows(df: DataFrame, roles: Roles) -> DataFrame:
     return df.where(F.col(roles.label).isin(roles.positive, roles.negative))
 
 
+def unusable_label_counts(df: DataFrame, roles: Roles) -> DataFrame:
+    """(reason, rows) of the rows :func:`labelled_rows` leaves out: 'label_null',
+    'label_empty', or 'label_other' for any other text."""
+    label = F.col(roles.label)
+    usable = F.coalesce(label.isin(roles.positive, roles.negative), F.lit(False))
+    reason = F.coalesce(label_gap_reason(label), F.lit("label_other"))
+    return df.where(~usable).groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def with_label(df: DataFrame, roles: Roles, name: str = "label") -> DataFrame:
     """Add a 1.0 / 0.0 label; the positive class is named, never inferred."""
     return df.withColumn(
@@ -165,8 +174,17 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
     A ``max_by`` aggregate, so repeats combine map-side and a hot key never
     has its rows gathered into one task."""
+    return _row_per_key(df, keys, order, F.max_by)
+
+
+def earliest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key: the row with the smallest ``order`` tuple."""
+    return _row_per_key(df, keys, order, F.min_by)
+
+
+def _row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
     cols = df.columns
     picked = df.groupBy(*keys).agg(
-        F.max_by(F.struct(*cols), F.struct(*[F.col(c) for c in order])).alias("__row")
+        pick(F.struct(*cols), F.struct(*[F.col(c) for c in order])).alias("__row")
     )
     return picked.select(*[F.col(f"__row.{c}").alias(c) for c in cols])

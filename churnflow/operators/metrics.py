@@ -160,6 +160,23 @@ def curve_areas_from_counts(counts: DataFrame) -> DataFrame:
     )
 
 
+def scored_summary(df: DataFrame, label: str, score: str, threshold: float = 0.5,
+                   positive: float = 1.0) -> DataFrame:
+    """One row: tp, fp, fn, tn of "positive when the score is above the
+    threshold", roc_area and pr_area, all from one pass over the scored rows."""
+    above = F.col("score") > F.lit(threshold)
+
+    def total(n: str, where: Column) -> Column:
+        return F.coalesce(F.sum(F.when(where, F.col(n))), F.lit(0))
+
+    def compute(counts: DataFrame) -> DataFrame:
+        cells = counts.agg(total("pos", above).alias("tp"), total("neg", above).alias("fp"),
+                           total("pos", ~above).alias("fn"), total("neg", ~above).alias("tn"))
+        return cells.crossJoin(curve_areas_from_counts(counts))
+
+    return _one_row(score_counts(df, label, score, positive), compute)
+
+
 def binned_counts(counts: DataFrame, bins: int = 1000) -> DataFrame:
     """Merge (score, pos, neg) rows into at most ``bins`` bins of consecutive
     distinct scores, each bin keyed by its lowest score.  With no more

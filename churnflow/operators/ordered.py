@@ -19,29 +19,33 @@ from pyspark.sql import functions as F
 
 
 def running_totals(counts: DataFrame, order_col: str, measures: Sequence[str],
-                   ranges: int = 256) -> DataFrame:
+                   ranges: int = 256, by: Sequence[str] = ()) -> DataFrame:
     """Add ``cum_<m>``: the sum of ``m`` over rows whose ``order_col`` is <=
     this row's, for a table holding one row per distinct ``order_col``.
 
-    Ties within ``order_col`` must already be combined by the caller."""
+    Ties within ``order_col`` must already be combined by the caller.  With
+    ``by`` each group has its own totals; groups are to be few, such as the
+    columns of a table, as ``ranges`` rows of each meet in one place."""
+    by = list(by)
     fractions = [i / ranges for i in range(1, ranges)]
-    cuts = counts.agg(
+    cuts = counts.groupBy(*by).agg(
         F.array_distinct(F.percentile_approx(order_col, fractions, 10_000)).alias("__cuts")
     )
     v = F.col(order_col)
-    ranged = counts.crossJoin(F.broadcast(cuts)).withColumn(
+    with_cuts = counts.join(F.broadcast(cuts), by) if by else counts.crossJoin(F.broadcast(cuts))
+    ranged = with_cuts.withColumn(
         "__range", F.size(F.filter(F.col("__cuts"), lambda c: c < v))
     ).drop("__cuts")
-    per_range = ranged.groupBy("__range").agg(*[F.sum(m).alias(f"__t_{m}") for m in measures])
-    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    per_range = ranged.groupBy(*by, "__range").agg(*[F.sum(m).alias(f"__t_{m}") for m in measures])
+    before = Window.partitionBy(*by).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_range.select(
-        "__range",
+        *by, "__range",
         *[F.coalesce(F.sum(f"__t_{m}").over(before), F.lit(0)).alias(f"__o_{m}") for m in measures],
     )
-    within = Window.partitionBy("__range").orderBy(order_col).rowsBetween(
+    within = Window.partitionBy(*by, "__range").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    out = ranged.join(F.broadcast(offsets), "__range")
+    out = ranged.join(F.broadcast(offsets), [*by, "__range"])
     out = out.withColumns(
         {f"cum_{m}": F.col(f"__o_{m}") + F.sum(m).over(within) for m in measures}
     )
@@ -70,6 +74,20 @@ def quantiles_from_counts(counts: DataFrame, probabilities: Sequence[float]) ->
     return [firsts[f"__e{i}"] for i in range(len(probabilities))]
 
 
+def column_edges(counts: DataFrame, parts: int) -> dict[str, list[float]]:
+    """For (column_name, value, n) rows, one per distinct value, the values that
+    cut each column into ``parts`` equal parts: the smallest value with at
+    least i/parts of the column's rows at or below it.  Equal edges merge."""
+    totals = counts.groupBy("column_name").agg(F.sum("n").alias("__total"))
+    reached = running_totals(counts, "value", ["n"], by=["column_name"]).join(
+        F.broadcast(totals), "column_name")
+    edges = reached.groupBy("column_name").agg(F.array_sort(F.array_distinct(F.array(*[
+        F.min(F.when(F.col("cum_n") * parts >= F.col("__total") * i, F.col("value")))
+        for i in range(1, parts)
+    ]))).alias("edges"))
+    return {r["column_name"]: list(r["edges"]) for r in edges.collect()}  # one row per column
+
+
 def exact_quantiles(df: DataFrame, column: str, probabilities: Sequence[float]) -> DataFrame:
     """(edge_index, q, edge): for each q the smallest value v such that at
     least q*n of the n non-null values are <= v.  NaN should be removed or

@@ -24,11 +24,13 @@ from churnflow.operators.cleaning import (
     apply_fill_values,
     labelled_rows,
     require_complete,
+    unusable_label_counts,
     with_label,
 )
 from churnflow.operators.splits import with_fold
 from churnflow.plans.inputs import ROW_KEY, holdout_part, months, roles, split_rows, train_part
-from churnflow.runtime import new_run_dir, durable_dir
+from churnflow.roles import Roles
+from churnflow.runtime import durable_dir, new_run_dir
 from churnflow.sources.tables import COLUMN_ROLES, read_table
 
 JOB_GRID = (0.1, 0.01)
@@ -43,49 +45,59 @@ STUDY_MAX_ITER = 150
 class TrainResult:
     candidates: DataFrame     # reg_param, mean_roc_area, chosen
     fold_metrics: DataFrame   # reg_param, fold, validation_rows, roc_area_hard
-    excluded_rows: int        # rows left out for lack of a usable label
+    excluded: DataFrame       # reason, rows: left out for lack of a usable label
     version: str              # the committed bundle folder
 
 
-def train_churn_model_to(spark: SparkSession, base_dir: str, bundle_root: str,
-                         reg_params: Sequence[float] = JOB_GRID, k: int = JOB_FOLDS,
-                         max_iter: int = JOB_MAX_ITER, parallelism: int | None = None,
-                         exact_bins: bool = True) -> TrainResult:
-    """The training job.
-
-    Keeps rows labelled exactly 'Yes' or 'No' (others are counted and left
-    out), fills gaps with the input's means and modes and checks that none
-    remains, tunes the L2 strength by k-fold cross-validation on the hard
-    ROC area with preprocessing refitted inside each fold, refits the winner
-    on all input and saves preprocessing and model as one committed bundle
-    under ``bundle_root``, with the candidates, the per-fold metrics and the
-    count of excluded rows beside it."""
-    r = roles(spark, base_dir)
-    raw = months(spark, base_dir)
-    data = with_label(labelled_rows(raw, r), r)
-    counts = raw.agg(F.count(F.lit(1)).alias("all"),
-                     F.count_if(F.col(r.label).isin(r.positive, r.negative)).alias("kept")).first()
-    excluded = int(counts["all"] - counts["kept"])
-    recipe = full_recipe(r, exact_bins)
-    filler = GapFiller(numericCols=list(recipe.filled_numerics),
-                       categoricalCols=list(recipe.categoricals)).fit(data)
-    require_complete(apply_fill_values(data, filler.fill_values()), r,
-                     [*recipe.filled_numerics, *recipe.categoricals])
-    folded = with_fold(data, ROW_KEY, k).persist()
+def train_model_to(raw: DataFrame, r: Roles, key: str, bundle_root: str,
+                   reg_params: Sequence[float] = JOB_GRID, k: int = JOB_FOLDS,
+                   max_iter: int = JOB_MAX_ITER, parallelism: int | None = None,
+                   exact_bins: bool = True) -> TrainResult:
+    """The training job, on any table with the columns of ``r``.
+
+    Keeps rows labelled exactly with the positive or negative class (others
+    are counted by reason and left out), fills gaps with the input's means
+    and modes and checks that none remains, tunes the L2 strength by k-fold
+    cross-validation on the hard ROC area with preprocessing refitted inside
+    each fold, refits the winner on all input and saves preprocessing and
+    model as one committed bundle under ``bundle_root``, with the candidates,
+    the per-fold metrics and the excluded rows beside it.  ``key`` decides a
+    row's fold."""
+    spark = raw.sparkSession
+    data = with_fold(with_label(labelled_rows(raw, r), r), key, k).select(
+        "fold", "label", *r.features).persist()
     try:
-        metrics = tr.cross_validate(folded, recipe, reg_params, k, max_iter,
+        recipe = full_recipe(r, exact_bins)
+        filler = GapFiller(numericCols=list(recipe.filled_numerics),
+                           categoricalCols=list(recipe.categoricals)).fit(data)
+        require_complete(apply_fill_values(data, filler.fill_values()), r,
+                         [*recipe.filled_numerics, *recipe.categoricals])
+        metrics = tr.cross_validate(data, recipe, reg_params, k, max_iter,
                                     parallelism=parallelism)
+        choice = tr.choose(metrics, reg_params)
+        best = next(rp for rp, _, chosen in choice if chosen)
+        pre, model = tr.fit_pipeline(recipe, data, best, max_iter)
     finally:
-        folded.unpersist()
-    choice = tr.choose(metrics, reg_params)
-    best = next(rp for rp, _, chosen in choice if chosen)
-    pre, model = tr.fit_pipeline(recipe, data, best, max_iter)
+        data.unpersist()
     candidates = spark.createDataFrame(choice, "reg_param DOUBLE, mean_roc_area DOUBLE, chosen BOOLEAN")
     fold_frame = tr.fold_metrics_frame(spark, metrics)
-    excluded_frame = spark.createDataFrame([(excluded,)], "excluded_rows BIGINT")
     version = save_bundle(spark, bundle_root, pre, model, reports={
-        "candidates": candidates, "fold_metrics": fold_frame, "excluded": excluded_frame})
-    return TrainResult(candidates, fold_frame, excluded, version)
+        "candidates": candidates, "fold_metrics": fold_frame,
+        "excluded": unusable_label_counts(raw, r)})
+    return TrainResult(candidates, fold_frame, spark.read.parquet(f"{version}/excluded"), version)
+
+
+def train_churn_model_to(spark: SparkSession, base_dir: str, bundle_root: str,
+                         **options) -> TrainResult:
+    """The training job on the labelled extract of a data folder; ``options``
+    are those of :func:`train_model_to`."""
+    return train_model_to(months(spark, base_dir), roles(spark, base_dir), ROW_KEY, bundle_root,
+                          **options)
+
+
+def train_churn_model_excluded_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows the training job leaves out for lack of a usable label, per reason."""
+    return unusable_label_counts(months(spark, base_dir), roles(spark, base_dir))
 
 
 def input_fingerprint(spark: SparkSession, base_dir: str) -> str:

@@ -17,7 +17,7 @@ from churnflow.ml.preprocess import (
     vocabulary,
 )
 from churnflow.plans import modelling, scoring
-from churnflow.plans.inputs import fitting_rows, requests, roles
+from churnflow.plans.inputs import fitting_rows, months, requests, roles
 
 
 @pytest.fixture(scope="module")
@@ -110,15 +110,16 @@ def test_training_job_saves_a_bundle_and_picks_one(spark, small_dir, work_dir):
     result = modelling.train_churn_model_to(spark, small_dir, work_dir, k=3, max_iter=20)
     rows = result.candidates.collect()
     assert sum(r["chosen"] for r in rows) == 1
-    assert result.excluded_rows > 0
+    excluded = {r["reason"]: r["rows"] for r in result.excluded.collect()}
+    assert sum(excluded.values()) > 0
     folds = result.fold_metrics.collect()
     assert len(folds) == 6
     for r in rows:
         vals = [f["roc_area_hard"] for f in folds if f["reg_param"] == r["reg_param"]]
         assert r["mean_roc_area"] == pytest.approx(sum(vals) / len(vals))
     assert load_bundle(spark, work_dir) is not None
-    saved = spark.read.parquet(f"{result.version}/excluded").first()["excluded_rows"]
-    assert saved == result.excluded_rows
+    labelled = months(spark, small_dir).where("churn IN ('Yes', 'No')").count()
+    assert labelled + sum(excluded.values()) == months(spark, small_dir).count()
 
 
 def test_merge_latest_is_idempotent_and_order_free(spark):
