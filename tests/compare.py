@@ -43,7 +43,8 @@ def _key(row):
         if v is None:
             out.append((0, ""))
         elif isinstance(v, float):
-            out.append((1, "nan" if math.isnan(v) else f"{v:.6g}"))
+            # Ids in full, so that they alone decide the order; other numbers rounded.
+            out.append((1, f"{v:.0f}" if v.is_integer() else f"{v:.6g}"))
         else:
             out.append((2, repr(v)))
     return tuple(out)

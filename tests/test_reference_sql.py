@@ -4,11 +4,24 @@ from __future__ import annotations
 
 import pytest
 
-from churnflow.plans import cleaning, evaluation, exploration, features, ingest, scoring
+from churnflow.plans import (
+    cleaning,
+    evaluation,
+    exploration,
+    features,
+    ingest,
+    modelling,
+    monitoring,
+    scoring,
+)
 from churnflow.plans.sql import reference_sql
 from compare import duck, rows_match
 
 JOBS = {
+    "train_churn_model_excluded_rows": modelling.train_churn_model_excluded_rows,
+    "usage_history_features": monitoring.usage_history_features,
+    "request_drift_by_month": monitoring.request_drift_by_month,
+    "score_batch_uncoded_requests": scoring.score_batch_uncoded_requests,
     "schema_report": exploration.schema_report,
     "missing_profile": exploration.missing_profile,
     "missing_profile_by_month": exploration.missing_profile_by_month,
