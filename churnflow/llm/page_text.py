@@ -28,6 +28,8 @@ AROUND_WORDS = set(
     " promo promotion related respond search share sharing sidebar social sponsor sponsored subscribe"
     " subscription toolbar widget complementary contentinfo".split()
 )
+#: Those of them that also name the layout of a whole page, as in ``header-fixed-layout``.
+LAYOUT_WORDS = set("banner footer header masthead menu nav navbar navigation sidebar toolbar widget".split())
 #: Elements that start and end a block of text.
 BLOCKS = set(
     "html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th"
@@ -41,32 +43,81 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 SCOPES = {"table", "ul", "ol", "dl", "div", "article", "section", "main", "body", "td", "th", "blockquote"} | AROUND
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>"
     rf"|<({HIDDEN.replace(' ', '|')})\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|</?[a-z][^<>]*>?|<[!?][^>]*>",
     re.I | re.S,
 )
 _NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_HOLDS = re.compile(r"(?:has|with|without|no)[-_]")
 _HOST = r"^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:]*)"
 
 
-def _step(tag: str, attributes: str) -> tuple[str, bool]:
-    """A path step such as ``div.post-#``, and whether the element is around the article."""
+def _step(tag: str, attributes: str) -> tuple[str, set[str]]:
+    """A path step such as ``div.post-#``, and the words by which the element names itself as around the article."""
     if not attributes:
-        return tag, tag in AROUND
+        return tag, set()
     found = {name.lower(): a or b or c for name, a, b, c in _NAMED.findall(attributes)}
     classes = found.get("class", "").lower().split()
-    words = set(re.split(r"[\s_-]+", " ".join(found.values()).lower()))
-    step = ".".join([tag, *(re.sub(r"\d+", "#", c) for c in classes[:2])])
-    return step, tag in AROUND or (tag not in HEADINGS | {"html", "body", "main", "article"} and bool(words & AROUND_WORDS))
+    # A name such as has-sidebar says what the element holds, not what it is.
+    names = [name for name in " ".join(found.values()).lower().split() if not _HOLDS.match(name)]
+    step = ".".join([tag, *(re.sub(r"[\d/]+", "#", c) for c in classes[:2])])
+    return step, AROUND_WORDS.intersection(re.split(r"[\s_-]+", " ".join(names)))
+
+
+class _Nest:
+    """Elements of one kind with the plain text in each, by number; 0 stands for the page."""
+
+    def __init__(self) -> None:
+        self.parent, self.own = [0], [0.0]
+
+    def add(self, parent: int) -> int:
+        self.parent.append(parent)
+        self.own.append(0.0)
+        return len(self.own) - 1
+
+    def totals(self) -> list[float]:
+        """Plain text of each element, that of the elements within included."""
+        held = self.own.copy()
+        for i in range(len(held) - 1, 0, -1):
+            held[self.parent[i]] += held[i]
+        return held
+
+
+def _wrappers(marked: _Nest, layout: list[bool], articles: _Nest, places: list[int]) -> list[bool]:
+    """Which marked elements are wrappers of the article, whose text stays.
+
+    Those are the ones around the page's largest article element, and layouts
+    that hold most of its plain text.  ``places`` has the marked element that
+    each article element is in.
+    """
+    held, sizes = marked.totals(), articles.totals()
+    around = set()
+    if len(sizes) > 1:
+        largest = max(range(1, len(sizes)), key=lambda i: (sizes[i], i))
+        if sizes[largest] > 0 and sizes[largest] >= marked.own[0]:
+            place = places[largest]
+            while place:
+                around.add(place)
+                place = marked.parent[place]
+    stays, outside = [True], marked.own[0]
+    for i in range(1, len(held)):
+        most = layout[i] and 2 * held[i] > held[0] and held[i] > 4 * outside
+        stays.append(stays[marked.parent[i]] and (i in around or most))
+        outside += marked.own[i] * stays[i]
+    return stays
 
 
 def text_blocks(page: str) -> list[tuple[str, str, int]]:
     """Blocks of visible text outside menus and the like: container path, text, characters in links."""
     blocks: list[tuple[str, str, int]] = []
-    #: Open block elements: tag, path up to it, whether it or one above is around the article.
-    stack: list[tuple[str, str, bool]] = [("", "page", False)]
+    #: The innermost marked element of each block.
+    owners: list[int] = []
+    marked, layout = _Nest(), [False]
+    articles, places = _Nest(), [0]
+    #: Open block elements: tag, path up to it, innermost marked element and article element.
+    stack: list[tuple[str, str, int, int]] = [("", "page", 0, 0)]
     held: list[str] = []
     links, in_link, place, outside = 0, False, 0, 0
 
@@ -77,12 +128,16 @@ def text_blocks(page: str) -> list[tuple[str, str, int]]:
             if text:
                 owner = stack[-2] if stack[-1][0] in ("p", "li") or stack[-1][0] in HEADINGS else stack[-1]
                 blocks.append((owner[1], text, links))
+                owners.append(stack[-1][2])
+                plain = max(len(text) - 2.0 * links, 0.0)
+                marked.own[stack[-1][2]] += plain
+                articles.own[stack[-1][3]] += plain
             held.clear()
         links = 0
 
     for mark in _MARKUP.finditer(page):
         start = mark.start()
-        if start > place and not stack[-1][2] and not outside:
+        if start > place and not outside:
             held.append(page[place:start])
             links += (start - place) * in_link
         place = mark.end()
@@ -114,12 +169,21 @@ def text_blocks(page: str) -> list[tuple[str, str, int]]:
                     del stack[depth:]
                 elif stack[depth][0] in SCOPES:
                     break
-            step, around = _step(tag, mark[4])
-            stack.append((tag, f"{stack[-1][1]}/{step}", around or stack[-1][2]))
-    if place < len(page) and not stack[-1][2] and not outside:
+            step, words = _step(tag, mark[4])
+            _, path, owner, article = stack[-1]
+            if tag in ("article", "main"):
+                if not words:
+                    article = articles.add(article)
+                    places.append(owner)
+            elif tag in AROUND or words and tag not in HEADINGS | {"html", "body"}:
+                owner = marked.add(owner)
+                layout.append(tag == "form" or tag not in AROUND and words <= LAYOUT_WORDS)
+            stack.append((tag, f"{path}/{step}", owner, article))
+    if place < len(page) and not outside:
         held.append(page[place:])
     flush()
-    return blocks
+    stays = _wrappers(marked, layout, articles, places)
+    return [block for block, owner in zip(blocks, owners) if stays[owner]]
 
 
 def best_container(blocks: list[tuple[str, str, int]]) -> str | None:

@@ -208,3 +208,18 @@ def test_pages_lose_all_but_the_article(spark):
     article = "Title & more\nFirst line goes on <here>.\nSecond bold one."
     assert [found[i].text for i in range(10)] == [article] * 6 + ["", "", "just text < 5", "Short é"]
     assert all(r.n_chars == len(r.text) for r in found.values())
+
+
+def test_wrappers_named_after_page_parts_keep_their_article(spark):
+    text = "<h1>Title</h1><p>" + prose(1, 60) + "</p>"
+    around = '<div class="sidebar">Older stories</div><div id="comments"><article class="comment-body">' + prose(2, 300) + "</article></div>"
+    pages = [
+        f'<body><div class="page has-sidebar"><div class="post">{text}</div>{around}</div></body>',
+        f'<body><div id="header-fixed-layout"><div class="post">{text}</div></div><div class="footer">us</div></body>',
+        f'<body><div class="promo-grid"><article>{text}</article>{around}</div></body>',
+        f'<body><svg viewBox="0 0 1 1"/><div class="post">{text}</div><svg><text>icon</text></svg></body>',
+        f'<body><div class="post">{text}</div>{around}</body>',
+    ]
+    rows = [(i, f"https://{i}.example/", page) for i, page in enumerate(pages)]
+    found = extract_pages(spark.createDataFrame(rows, "page_id LONG, url STRING, html STRING")).collect()
+    assert {r.page_id: r.text for r in found} == dict.fromkeys(range(len(pages)), "Title\n" + prose(1, 60))
