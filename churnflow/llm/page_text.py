@@ -3,7 +3,8 @@
 Pages of one host share a template.  Each page scores its containers by the
 plain text of the blocks they hold and votes for the best one, named by its
 path of tags and classes with numbers generalised.  Spark sums the votes per
-host, and every page is then extracted from the container its host agreed on.
+host, which may use several templates, and every page is then extracted from
+the one of its host's containers that holds most of its own text.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import json
 import re
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -38,6 +40,7 @@ BLOCKS = set(
 VOID = {"hr"}
 #: Opening one of these ends an open one of its group.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+WHOLE_PAGE = {"page", "html", "body"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: What an opened block can't close beyond.
 SCOPES = {"table", "ul", "ol", "dl", "div", "article", "section", "main", "body", "td", "th", "blockquote"} | AROUND
@@ -50,6 +53,10 @@ _MARKUP = re.compile(
     re.I | re.S,
 )
 _NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: A container wins on its host with at least one vote in so many.
+VOTES_PER_WINNER = 20
+#: Plain text of a passage, in characters, that belongs to the article beside it.
+PASSAGE = 80
 _HOLDS = re.compile(r"(?:has|with|without|no)[-_]")
 _HOST = r"^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:]*)"
 
@@ -66,6 +73,21 @@ def _step(tag: str, attributes: str) -> tuple[str, set[str]]:
     return step, AROUND_WORDS.intersection(re.split(r"[\s_-]+", " ".join(names)))
 
 
+class Block(NamedTuple):
+    """Text of a page with the path of its container."""
+
+    path: str
+    text: str
+    #: Characters in links.
+    links: int
+    #: 1 to 6 for a heading, else 7.
+    rank: int
+
+    @property
+    def plain(self) -> float:
+        return max(len(self.text) - 2.0 * self.links, 0.0)
+
+
 class _Nest:
     """Elements of one kind with the plain text in each, by number; 0 stands for the page."""
 
@@ -109,9 +131,9 @@ def _wrappers(marked: _Nest, layout: list[bool], articles: _Nest, places: list[i
     return stays
 
 
-def text_blocks(page: str) -> list[tuple[str, str, int]]:
-    """Blocks of visible text outside menus and the like: container path, text, characters in links."""
-    blocks: list[tuple[str, str, int]] = []
+def text_blocks(page: str) -> list[Block]:
+    """Blocks of visible text outside menus and the like."""
+    blocks: list[Block] = []
     #: The innermost marked element of each block.
     owners: list[int] = []
     marked, layout = _Nest(), [False]
@@ -127,11 +149,11 @@ def text_blocks(page: str) -> list[tuple[str, str, int]]:
             text = " ".join(html.unescape("".join(held)).split())
             if text:
                 owner = stack[-2] if stack[-1][0] in ("p", "li") or stack[-1][0] in HEADINGS else stack[-1]
-                blocks.append((owner[1], text, links))
+                rank = int(stack[-1][0][1]) if stack[-1][0] in HEADINGS else 7
+                blocks.append(Block(owner[1], text, links, rank))
                 owners.append(stack[-1][2])
-                plain = max(len(text) - 2.0 * links, 0.0)
-                marked.own[stack[-1][2]] += plain
-                articles.own[stack[-1][3]] += plain
+                marked.own[stack[-1][2]] += blocks[-1].plain
+                articles.own[stack[-1][3]] += blocks[-1].plain
             held.clear()
         links = 0
 
@@ -186,30 +208,70 @@ def text_blocks(page: str) -> list[tuple[str, str, int]]:
     return [block for block, owner in zip(blocks, owners) if stays[owner]]
 
 
-def best_container(blocks: list[tuple[str, str, int]]) -> str | None:
-    """The container with most plain text of its own; those above it get a half, a quarter and so on."""
+def _within(path: str, container: str) -> bool:
+    return path == container or path.startswith(container + "/")
+
+
+def _tag(container: str) -> str:
+    return container.rpartition("/")[2].partition(".")[0]
+
+
+def _scores(blocks: list[Block]) -> dict[str, float]:
+    """Plain text of each container; those above it get a half, a quarter and so on."""
     scores: dict[str, float] = {}
-    for path, text, links in blocks:
-        weight = max(len(text) - 2.0 * links, 0.0)
+    for block in blocks:
+        path, weight = block.path, block.plain
         while path:
             scores[path] = scores.get(path, 0.0) + weight
             path, weight = path.rpartition("/")[0], weight / 2
-    return min(scores, key=lambda path: (-scores[path], path)) if scores else None
-
-
-def main_text(blocks: list[tuple[str, str]], agreed: str | None, own: str | None) -> str:
-    """Text under the host's container, or under the page's own best where the page lacks it."""
-    for path in (agreed, own):
-        if path is not None:
-            inside = [text for where, text in blocks if where == path or where.startswith(path + "/")]
-            if inside:
-                return "\n".join(inside)
-    return ""
+    return scores
+
+
+def _widened(blocks: list[Block], container: str) -> str:
+    """The article element around a container, or else the outermost one that
+    only adds a higher heading or further passages to it."""
+    outer = container
+    while outer:
+        if _tag(outer) == "article":
+            return outer
+        outer = outer.rpartition("/")[0]
+    outer = container.rpartition("/")[0]
+    while outer and _tag(outer) not in WHOLE_PAGE:
+        inside = [b for b in blocks if _within(b.path, container)]
+        added = [b for b in blocks if _within(b.path, outer) and not _within(b.path, container)]
+        if added:
+            heading = min(b.rank for b in added) < min((b.rank for b in inside), default=7)
+            linked = 2 * sum(b.links for b in added) > sum(len(b.text) for b in added)
+            if linked or not heading and max(b.plain for b in added) < PASSAGE:
+                break
+        container, outer = outer, outer.rpartition("/")[0]
+    return container
+
+
+def best_container(blocks: list[Block]) -> str | None:
+    """The container with most plain text of its own, widened to the whole article."""
+    scores = _scores(blocks)
+    return _widened(blocks, min(scores, key=lambda path: (-scores[path], path))) if scores else None
+
+
+def main_text(blocks: list[Block], agreed: list[str], own: str | None) -> str:
+    """Text under that container of the host which suits the page best, or under
+    the page's own best one where they all hold less than half as much."""
+    if own is None:
+        return ""
+    if own not in agreed:
+        held = {path: sum(b.plain for b in blocks if _within(b.path, path)) for path in (own, *agreed)}
+        fitting = [path for path in agreed if held[path] > 0 and 2 * held[path] >= held[own]]
+        if fitting:
+            scores = _scores(blocks)
+            own = min(fitting, key=lambda path: (-scores[path], path))
+    return "\n".join(b.text for b in blocks if _within(b.path, own))
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         best = [best_container(text_blocks(page.as_py() or "")) for page in batch.column("html")]
+        best = [path if path and _tag(path) not in WHOLE_PAGE else None for path in best]
         yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(best, pa.string())], names=["host", "path"])
 
 
@@ -220,7 +282,7 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page in batch.column("html"):
             blocks = text_blocks(page.as_py() or "")
             best.append(best_container(blocks))
-            packed.append(zlib.compress(json.dumps([b[:2] for b in blocks], ensure_ascii=False).encode("utf-8", "surrogatepass"), 3))
+            packed.append(zlib.compress(json.dumps(blocks, ensure_ascii=False).encode("utf-8", "surrogatepass"), 3))
         yield pa.RecordBatch.from_arrays(
             [batch.column("page_id"), batch.column("url"), batch.column("host"), pa.array(best, pa.string()), pa.array(packed, pa.binary())],
             names=["page_id", "url", "host", "own", "blocks"],
@@ -230,8 +292,8 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = [
-            main_text(json.loads(zlib.decompress(blocks)), agreed, own)
-            for blocks, agreed, own in zip(*(batch.column(c).to_pylist() for c in ("blocks", "path", "own")))
+            main_text([Block(*b) for b in json.loads(zlib.decompress(blocks))], agreed or [], own)
+            for blocks, agreed, own in zip(*(batch.column(c).to_pylist() for c in ("blocks", "agreed", "own")))
         ]
         yield pa.RecordBatch.from_arrays(
             [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
@@ -244,7 +306,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
     Returns ``page_id``, ``url``, ``text`` (blocks in page order, one per line;
     empty if there is none) and ``n_chars``.  A null page counts as empty.
-    Pages without a readable url vote together as one host.
+    Pages without a readable url have no host to vote with and stand alone.
     """
     source = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
@@ -252,20 +314,21 @@ def extract_pages(pages: DataFrame) -> DataFrame:
         "html",
         F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1)).alias("host"),
     )
-    order = Window.partitionBy("host").orderBy(F.desc("count"), "path")
     agreed = (
-        source.select("host", "html")
+        source.where("host <> ''")
+        .select("host", "html")
         .mapInArrow(_votes, "host string, path string")
         .where("path is not null")
         .groupBy("host", "path")
         .count()
-        .withColumn("place", F.row_number().over(order))
-        .where("place = 1")
-        .select("host", "path")
+        .withColumn("votes", F.sum("count").over(Window.partitionBy("host")))
+        .where(F.col("count") * VOTES_PER_WINNER >= F.col("votes"))
+        .groupBy("host")
+        .agg(F.collect_list("path").alias("agreed"))
     )
     parsed = source.mapInArrow(_parsed, "page_id long, url string, host string, own string, blocks binary")
     return (
         parsed.join(agreed, "host", "left")
-        .select("page_id", "url", "own", "blocks", "path")
+        .select("page_id", "url", "own", "blocks", "agreed")
         .mapInArrow(_extracted, "page_id long, url string, text string, n_chars long")
     )

@@ -223,3 +223,20 @@ def test_wrappers_named_after_page_parts_keep_their_article(spark):
     rows = [(i, f"https://{i}.example/", page) for i, page in enumerate(pages)]
     found = extract_pages(spark.createDataFrame(rows, "page_id LONG, url STRING, html STRING")).collect()
     assert {r.page_id: r.text for r in found} == dict.fromkeys(range(len(pages)), "Title\n" + prose(1, 60))
+
+
+def test_pages_keep_the_whole_article_of_each_template(spark):
+    intro, body = prose(3, 20), prose(4, 200)
+    whole = f"Title\n{intro}\n{body}"
+    parts = f'<h1>Title</h1><p>{intro}</p><div class="body"><p>{body}</p></div>'
+    teaser = f'<div class="story"><p>{prose(5, 12)}</p></div>'
+    nested = f"<body><article>{parts}</article></body>"
+    plain = f'<body><div class="entry">{parts}</div><div class="more"><a href="/">{prose(6, 30)}</a></div></body>'
+    story = f'<body><div class="story"><p>{body}</p></div></body>'
+    other = f'<body>{teaser}<div class="report"><p>{body}</p></div></body>'
+    pages = [("https://a.example/", nested, whole), ("https://b.example/", plain, whole)]
+    pages += [("https://c.example/", story, body)] * 5 + [("https://c.example/", other, body)]
+    pages += [(None, story, body)] * 5 + [(None, other, body)]
+    rows = [(i, url, page) for i, (url, page, _) in enumerate(pages)]
+    found = extract_pages(spark.createDataFrame(rows, "page_id LONG, url STRING, html STRING")).collect()
+    assert {r.page_id: r.text for r in found} == {i: text for i, (_, _, text) in enumerate(pages)}
