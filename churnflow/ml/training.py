@@ -30,6 +30,7 @@ from churnflow.ml.preprocess import (
     fit_preprocessing,
     slot_sources,
     unseen_condition,
+    vocabulary,
 )
 from churnflow.ml.folds import fold_preprocessing
 from churnflow.operators.metrics import confusion_aggs, roc_area_hard_expr
@@ -49,6 +50,15 @@ def encode(preprocess: PipelineModel, df: DataFrame) -> DataFrame:
     return preprocess.transform(df)
 
 
+def encode_every_row(preprocess: PipelineModel, df: DataFrame) -> DataFrame:
+    """Apply fitted preprocessing to all rows: a filled category without a code
+    gets zeros in all its slots, as the last code does."""
+    filled = filler_of(preprocess).transform(df)
+    coded = {c: F.when(F.col(c).isin(*labels), F.col(c)).otherwise(F.lit(labels[-1]))
+             for c, labels in vocabulary(preprocess).items()}
+    return preprocess.transform(filled.withColumns(coded))
+
+
 def uncoded_rows(preprocess: PipelineModel, df: DataFrame) -> DataFrame:
     """Rows whose category, after filling, has no saved code."""
     return filler_of(preprocess).transform(df).where(unseen_condition(preprocess))

@@ -227,12 +227,12 @@ def study_models(spark: SparkSession, base_dir: str, seed: int = 24,
 
 
 def _holdout_metrics(pre: PipelineModel, model, holdout: DataFrame) -> DataFrame:
-    scored = model.transform(tr.encode(pre, holdout))
+    scored = model.transform(tr.encode_every_row(pre, holdout))
     return scored.agg(*m.confusion_aggs(F.col("label"), F.col("prediction")))
 
 
 def churn_model_study(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Holdout comparison of the plain and tuned reduced-recipe models."""
+    """Comparison of the plain and tuned reduced-recipe models on every holdout row."""
     s = study_models(spark, base_dir)
     out = None
     for name, model in (("plain", s.plain), ("tuned", s.tuned)):
@@ -244,11 +244,21 @@ def churn_model_study(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
+def churn_model_study_uncoded_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Holdout rows of the study with a plan value that training has not seen,
+    which the models score without any plan."""
+    r = roles(spark, base_dir)
+    df = split_rows(spark, base_dir, r)
+    recipe = reduced_recipe(r)
+    pre = fit_preprocessing(recipe, train_part(df))
+    return tr.uncoded_rows(pre, holdout_part(df)).select(ROW_KEY, *recipe.categoricals)
+
+
 def holdout_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     """The tuned model on the holdout: cells, ratios and curve areas by
     probability and by hard prediction."""
     s = study_models(spark, base_dir)
-    scored = s.tuned.transform(tr.encode(s.reduced, s.holdout)).select(
+    scored = s.tuned.transform(tr.encode_every_row(s.reduced, s.holdout)).select(
         "label", "prediction", vector_to_array("probability")[1].alias("p1"))
     counts = scored.agg(*m.confusion_aggs(F.col("label"), F.col("prediction"))).select(
         F.col("total").alias("rows"), "tp", "fp", "fn", "tn",

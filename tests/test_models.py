@@ -17,7 +17,7 @@ from churnflow.ml.preprocess import (
     vocabulary,
 )
 from churnflow.plans import modelling, scoring
-from churnflow.plans.inputs import fitting_rows, months, requests, roles
+from churnflow.plans.inputs import fitting_rows, holdout_part, months, requests, roles, split_rows
 
 
 @pytest.fixture(scope="module")
@@ -171,3 +171,11 @@ def test_outlier_in_a_fold_does_not_shape_its_own_fill_values(spark):
     assert fills[0].means["x"] == pytest.approx(5.0)          # outlier in fold 0 left out
     assert fills[1].means["x"] == pytest.approx((1e6 + 6 + 8) / 3)
     assert fills[0].modes["p"] == "no" and fills[2].modes["p"] == "no"
+
+
+def test_study_counts_every_holdout_row(spark, small_dir):
+    r = roles(spark, small_dir)
+    rows = holdout_part(split_rows(spark, small_dir, r)).count()
+    cells = modelling.churn_model_study(spark, small_dir).select(F.expr("tp + fp + fn + tn")).collect()
+    assert [x[0] for x in cells] == [rows, rows]
+    assert modelling.churn_model_study_uncoded_rows(spark, small_dir).count() > 0
