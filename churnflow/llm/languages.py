@@ -10,12 +10,15 @@ in Spark tasks.
 
 from __future__ import annotations
 
+import base64
+import random
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnflow.llm.words import SPACED, row_runs, text_bytes
 
@@ -29,6 +32,12 @@ SAMPLE_WINDOWS, WINDOWS_PER_TEXT = 8_000, 4
 #: Windows that training looks at, repeats counted.
 SEEN_WINDOWS = 32_000
 UNKNOWN = "und"
+#: Class of windows in no language; it takes chances from the languages but is never predicted.
+NOISE = "\0noise"
+#: First letter and number of letters of the alphabets that noise is drawn from.
+ALPHABETS = ((0x61, 26), (0x391, 57), (0x410, 64), (0x5D0, 27), (0x627, 36), (0x905, 53), (0xE01, 46), (0x3041, 83), (0x4E00, 3000), (0xAC00, 3000))
+#: Labelled texts that the lowest score is calibrated on, at most, and the share of them that may lie below it.
+CALIBRATED_TEXTS, CALIBRATED_SHARE = 5_000, 0.001
 _FOLD = SPACED.fold.astype(np.uint8)
 _ASCII_LETTER = np.zeros(256, bool)
 _ASCII_LETTER[[*range(65, 91), *range(97, 123)]] = True
@@ -153,11 +162,29 @@ def _sampled_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         )
 
 
-def train_languages(labelled: DataFrame) -> ByteNetwork | None:
+def noise_texts(count: int) -> list[bytes]:
+    """Made-up texts in no language: encoded bytes and random words of random alphabets."""
+    pick = random.Random(7)
+    texts = []
+    for i in range(count):
+        size = pick.randint(16, WINDOW)
+        if i % 4 == 0:
+            text = pick.randbytes(size).hex()
+        elif i % 4 == 1:
+            text = base64.b64encode(pick.randbytes(size)).decode()
+        else:
+            first, letters = ALPHABETS[0] if i % 4 == 2 else pick.choice(ALPHABETS)
+            text = "".join(" " if pick.random() < 0.15 else chr(first + pick.randrange(letters)) for _ in range(size))
+        texts.append(text.encode()[:size])
+    return texts
+
+
+def train_languages(labelled: DataFrame, noise: bool = False) -> ByteNetwork | None:
     """A network fitted on at most ``SAMPLE_WINDOWS`` windows of ``text`` with its ``lang``.
 
     Languages are sampled alike, however rare.  Rows without text or lang are
-    ignored; None if nothing is left.
+    ignored; None if nothing is left.  With ``noise`` the network also learns
+    made-up texts in no language, so that such texts score low in all languages.
     """
     rows = labelled.select("text", "lang").where("length(text) > 0 and lang is not null")
     counts = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
@@ -181,6 +208,14 @@ def train_languages(labelled: DataFrame) -> ByteNetwork | None:
     for lang, raw in zip(sample.lang, sample.bytes):
         texts += [bytes(raw), bytes(raw).decode("utf-8", "ignore").upper().encode()[:WINDOW]]
         labels += [classes.index(lang)] * 2
+    if noise:
+        classes.append(NOISE)
+        made = noise_texts(len(texts) // len(counts))
+        # A text that only holds a key or the like is still in its language, and so is a short one.
+        mixed = [text[: WINDOW // 3] + b" " + other[: WINDOW // 2] for text, other in zip(texts[::4], made[::-1])]
+        short = [text[: 4 + i % 28] for i, text in enumerate(texts[1::4])]
+        labels += labels[::4][: len(mixed)] + labels[1::4] + [len(classes) - 1] * len(made)
+        texts += mixed + short + made
     data = np.frombuffer(b"".join(texts), np.uint8)
     windows, _, _ = cut_windows(data, np.concatenate([[0], np.cumsum([len(t) for t in texts])]))
     network = ByteNetwork(classes)
@@ -188,12 +223,29 @@ def train_languages(labelled: DataFrame) -> ByteNetwork | None:
     return network
 
 
+def lowest_score(labelled: DataFrame, network: ByteNetwork | None) -> float:
+    """Half the score that all but a thousandth of the labelled texts reach.
+
+    Texts of a language the network knows lie above it, short ones too.
+    """
+    rows = labelled.where("length(text) > 0 and lang is not null")
+    share = min(1.0, CALIBRATED_TEXTS / max(rows.count(), 1))
+    chosen = rows.where(F.pmod(F.xxhash64(F.lit(4), "text"), F.lit(1_000_003)) / 1_000_003.0 < share)
+    scores = [r.score for r in identify_languages(chosen, network).where(F.col("lang_pred") != UNKNOWN).select("score").collect()]
+    return float(np.quantile(scores, CALIBRATED_SHARE)) / 2 if scores else 0.0
+
+
 def identify_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` of every row of ``docs``.
 
     All windows of the whole text count, by their length.  A text that is null
     or has no letter, or any text without a network, is ``und`` with score 0.
     """
+    return with_languages(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), network, ["doc_id"])
+
+
+def with_languages(docs: DataFrame, network: ByteNetwork | None, columns: list[str]) -> DataFrame:
+    """The given columns of ``docs`` with ``lang_pred`` and ``score``, as :func:`identify_languages` finds them."""
     model = docs.sparkSession.sparkContext.broadcast(network)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,16 +263,17 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFram
                     chosen = slice(part, part + 256)
                     chances = net.predict(windows[chosen]) * used[chosen, None]
                     np.add.at(scores, rows[chosen] + first, chances)
+            if net and net.classes[-1] == NOISE:
+                scores = scores[:, :-1]
             lengths = np.maximum(np.diff(offsets), 1)
             known &= scores.sum(axis=1) > 0
             best = scores.argmax(axis=1)
             score = np.where(known, scores[np.arange(len(best)), best] / lengths, 0.0)
             names = [net.classes[b] if k else UNKNOWN for b, k in zip(best, known)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(names, pa.string()), pa.array(np.clip(score, 0, 1))],
-                names=["doc_id", "lang_pred", "score"],
+                [*map(batch.column, columns), pa.array(names, pa.string()), pa.array(np.clip(score, 0, 1))],
+                names=[*columns, "lang_pred", "score"],
             )
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        predict, "doc_id long, lang_pred string, score double"
-    )
+    found = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
+    return docs.mapInArrow(predict, T.StructType([*docs.select(columns).schema, *found]))

@@ -5,6 +5,7 @@ All texts are made up for these tests.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import math
 import os
@@ -16,6 +17,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from churnflow.llm.edited_tokens import TokenCounter, edit, edited_token_counts, plant
 from churnflow.llm.graph import components
 from churnflow.llm.languages import identify_languages, train_languages
@@ -149,6 +151,19 @@ def test_languages_of_held_out_texts(spark, odd_texts):
     assert identify_languages(docs.limit(1), None).first().lang_pred == "und"
 
 
+def test_corpus_keeps_only_texts_in_a_known_language(spark):
+    pick = random.Random(4)
+    texts = [prose(i, 5 + i, (ENGLISH, GERMAN)[i % 2]) for i in range(200)]
+    langs = {i: ("en", "de")[i % 2] for i in range(190)}
+    # Made up for the test: encoded random bytes and random letters, no real keys.
+    texts += [pick.randbytes(600).hex(), base64.b64encode(pick.randbytes(600)).decode()]
+    texts += ["".join(pick.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(900)), "12 34", None]
+    docs = documents(spark, texts, langs=langs)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r.doc_id: r.lang for r in kept.collect()} == {i: ("en", "de")[i % 2] for i in range(200)}
+
+
 def test_toxicity_of_held_out_texts(spark, odd_texts):
     texts = [prose(i, 60) + (" you worthless idiot" if i % 4 == 0 else "") for i in range(200)]
     labelled = spark.createDataFrame([(t, int(i % 4 == 0)) for i, t in enumerate(texts[:120])], "text STRING, toxic INT")
