@@ -230,6 +230,22 @@ def _whole(codec: PieceCodec, text: str | None) -> bytes:
     return begin + codec.encode(text or "") + end
 
 
+def decode_documents(docs: DataFrame, model_path: str) -> DataFrame:
+    """``docs`` with ``decoded``, the text that the token ids in ``ids`` stand for; null gives an empty text."""
+    model = docs.sparkSession.sparkContext.broadcast(_model(model_path))
+    kept = docs.drop("decoded")
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(model.value)
+        for batch in batches:
+            texts = [codec.decode(ids.values.to_numpy()) if ids.is_valid else "" for ids in batch.column("ids")]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"]
+            )
+
+    return kept.mapInArrow(decode, T.StructType([*kept.schema, T.StructField("decoded", T.StringType())]))
+
+
 def token_digests(docs: DataFrame, model_path: str) -> DataFrame:
     """Token count and digests of the encoding and of its decoding, per row of ``docs``.
 

@@ -164,6 +164,12 @@ def test_corpus_keeps_only_texts_in_a_known_language(spark):
     assert {r.doc_id: r.lang for r in kept.collect()} == {i: ("en", "de")[i % 2] for i in range(200)}
 
 
+def test_tokens_come_back_as_text(spark):
+    texts = ["one two", "ünï 😀", "", None]
+    rows = corpus_pipeline.tokenise(spark, documents(spark, texts), "").collect()
+    assert {r.doc_id: r.decoded for r in rows} == {i: t or "" for i, t in enumerate(texts)}
+
+
 def test_toxicity_of_held_out_texts(spark, odd_texts):
     texts = [prose(i, 60) + (" you worthless idiot" if i % 4 == 0 else "") for i in range(200)]
     labelled = spark.createDataFrame([(t, int(i % 4 == 0)) for i, t in enumerate(texts[:120])], "text STRING, toxic INT")
