@@ -32,8 +32,6 @@ FEATURE_ROWS, FEATURES = 1 << 13, 6
 FREQUENT_WORDS = 300_000
 #: Passes of distributed updates; each trains on its own part of the texts.
 ROUNDS = 2
-#: An update looks at every eighth word of a text; counts and scores at all.
-TRAIN_STEP = 8
 SMOOTHING = 0.1
 _BATCH = 4096
 _END = np.uint64(0xE0D)
@@ -189,10 +187,9 @@ def _trained(model):
 
         for batch in batches:
             for _, _, tokens in read_tokens(batch.column("text")):
-                chosen = np.flatnonzero((tokens.place + tokens.row) % TRAIN_STEP == 0)
-                rows.append(features(tokens, shared.classes)[chosen])
-                kinds.append(shared.classes[tokens.endings[chosen]])
-                held += len(chosen)
+                rows.append(features(tokens, shared.classes))
+                kinds.append(shared.classes[tokens.endings])
+                held += len(tokens.hashes)
                 learn(False)
         learn(True)
         touched = np.flatnonzero(times)

@@ -11,13 +11,16 @@ import math
 import os
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from churnflow.llm import maxent_lm
 from churnflow.llm.edited_tokens import TokenCounter, edit, edited_token_counts, plant
 from churnflow.llm.graph import components
 from churnflow.llm.languages import identify_languages, train_languages
@@ -196,6 +199,16 @@ def test_language_model_against_counted_words(spark, odd_texts):
         assert r.score < 1e-6
 
 
+def test_language_model_learns_from_every_word():
+    classes, none = np.ones(1 << 16, np.int64), np.zeros(0)
+    start = np.zeros((maxent_lm.FEATURE_ROWS, maxent_lm.CLASSES), np.float32)
+    model = SimpleNamespace(value=maxent_lm.Model(classes, start, none, none, none))
+    texts = pa.RecordBatch.from_pydict({"text": [prose(1, 500), "", "one two"]})
+    learned = list(maxent_lm._trained(model)(iter([texts])))
+    tokens = 500 + 2 + 3
+    assert sum(sum(batch.column("times").to_pylist()) for batch in learned) == tokens * maxent_lm.FEATURES
+
+
 def test_mix_meets_its_targets(spark, odd_texts):
     texts = odd_texts + [prose(i, 20 + i % 90) for i in range(600)]
     sources = {i: [None, "a", "b", "c"][i % 4] for i in range(len(texts))}
