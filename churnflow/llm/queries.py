@@ -11,8 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnflow.llm.benchmark_leaks import benchmark_leaks
 from churnflow.llm.edited_tokens import edited_token_counts
 from churnflow.llm.exact_search import highest_inner_products
+from churnflow.llm.fill_middle import fill_in_middle, restored_text
 from churnflow.llm.languages import identify_languages, train_languages
 from churnflow.llm.maxent_lm import language_model_scores
 from churnflow.llm.near_copies import near_copy_groups
@@ -98,3 +100,30 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def highest_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five highest integer inner products for every fiftieth embedding, exactly."""
     return highest_inner_products(read_table(spark, base_dir, "embeddings"))
+
+
+def infilling_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document rearranged for infilling, with digests of the new text and of the one rebuilt from it."""
+    made = fill_in_middle(read_table(spark, base_dir, "documents"))
+    return made.select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def leaked_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of every document that lie in passages of benchmark items, and a digest of those items."""
+    found = benchmark_leaks(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
