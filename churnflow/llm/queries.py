@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnflow.llm.benchmark_leaks import benchmark_leaks
+from churnflow.llm.collocations import collocations
 from churnflow.llm.edited_tokens import edited_token_counts
 from churnflow.llm.exact_search import highest_inner_products
 from churnflow.llm.fill_middle import fill_in_middle, restored_text
@@ -102,6 +103,11 @@ def highest_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return highest_inner_products(read_table(spark, base_dir, "embeddings"))
 
 
+def document_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, base_dir, "documents"))
+
+
 def infilling_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document rearranged for infilling, with digests of the new text and of the one rebuilt from it."""
     made = fill_in_middle(read_table(spark, base_dir, "documents"))
