@@ -137,7 +137,8 @@ def test_subscriber_csv_files(spark, small_dir, work_dir):
     ]) + "\n"
     path = f"{work_dir}/drop.csv"
     spark.createDataFrame([(body,)], "value STRING").coalesce(1).write.text(path)
-    rows = read_subscriber_csv(spark, path, r).collect()
+    files = read_subscriber_csv(spark, path, r)
+    rows = files.rows.collect()
     assert len(rows) == 2
     full, gaps = sorted(rows, key=lambda x: x["churn"])
     assert full["accountlength"] == 1 and full["totaldayminutes"] == 1.5
@@ -146,6 +147,46 @@ def test_subscriber_csv_files(spark, small_dir, work_dir):
     assert gaps["numbervmailmessages"] is None      # junk in an integer field
     assert math.isnan(gaps["totaldayminutes"])      # NaN
     assert gaps["totalevecharge"] is None           # one space in a double field
+    assert files.malformed.count() == 0
+
+
+def _drop(spark, path, lines):
+    spark.createDataFrame([("\n".join(lines) + "\n",)], "value STRING").coalesce(1).write.text(path)
+
+
+def test_csv_columns_are_found_by_header_name(spark, small_dir, work_dir):
+    from churnflow.sources.files import read_subscriber_csv
+
+    r = _roles(spark, small_dir)
+    # Two made-up drops with the same rows: one in schema order, one with other
+    # columns first, names in capitals, and a column nobody asked for.
+    values = [dict(zip(r.schema_order, ["No", "7", "yes", '"no, never"', *map(str, range(14))])),
+              dict(zip(r.schema_order, ["Yes", " ", "no", "yes", *["1"] * 14]))]
+    _drop(spark, f"{work_dir}/a/plain", [",".join(r.schema_order), *(",".join(v.values()) for v in values)])
+    order = ["voicemailplan", "note", *[c for c in reversed(r.schema_order) if c != "voicemailplan"]]
+    _drop(spark, f"{work_dir}/b/turned", [
+        ",".join(c.upper() for c in order), *(",".join(v.get(c, "n") for c in order) for v in values), "too,few", ""])
+    plain = read_subscriber_csv(spark, f"{work_dir}/a/*", r)
+    turned = read_subscriber_csv(spark, f"{work_dir}/b/*", r, extra="note STRING")
+    together = read_subscriber_csv(spark, f"{work_dir}/*/*", r)
+    rows = sorted(map(tuple, plain.rows.collect()), key=str)
+    assert rows[0][:4] == ("No", 7, "yes", "no, never") and rows[1][:4] == ("Yes", None, "no", "yes")
+    assert sorted((tuple(x)[1:] for x in turned.rows.collect()), key=str) == rows
+    assert {x["note"] for x in turned.rows.collect()} == {"n"}
+    assert sorted(map(tuple, together.rows.collect()), key=str) == sorted(rows * 2, key=str)
+    assert [x["line"] for x in turned.malformed.collect()] == ["too,few"]
+
+
+def test_a_missing_csv_column_is_named(spark, small_dir, work_dir):
+    from churnflow.sources.csv_lines import MissingColumnError
+    from churnflow.sources.files import read_subscriber_csv
+
+    r = _roles(spark, small_dir)
+    _drop(spark, f"{work_dir}/short", [",".join(r.schema_order[2:]), ",".join(["1"] * 16)])
+    with pytest.raises(MissingColumnError, match="short.*accountlength"):
+        read_subscriber_csv(spark, f"{work_dir}/short", r, optional=(r.label,))
+    files = read_subscriber_csv(spark, f"{work_dir}/short", r, optional=r.schema_order[:2])
+    assert tuple(files.rows.first())[:4] == (None, None, "1", "1")
 
 
 def test_profile_json_files(spark, work_dir):
