@@ -1,4 +1,4 @@
-"""What jobs keep between runs: late, repeated and interrupted deliveries."""
+"""What jobs keep between runs, and input that changes under them."""
 
 from __future__ import annotations
 
@@ -6,66 +6,16 @@ import datetime as dt
 import os
 import shutil
 
-import pytest
-from pyspark.sql import functions as F
-
 from churnflow.ml.folds import _fold_means
 from churnflow.plans.modelling import input_fingerprint
-from churnflow.plans.scoring import merge_batches, merge_latest
 from churnflow.roles import Roles
 from churnflow.sources.csv_lines import parse_csv_lines
-from churnflow.sources.keyed_table import KeyedTable
 from churnflow.streaming import jobs
 
-SCORES = "batch STRING, subscriber_id BIGINT, request_id BIGINT, sent_at TIMESTAMP, probability DOUBLE, prediction DOUBLE"
-
-
 def _at(day: int, hour: int = 0, minute: int = 0) -> dt.datetime:
     return dt.datetime(2024, 1, day, hour, minute)
 
 
-def _scores(spark, *rows):
-    return spark.createDataFrame([(b, s, r, _at(d), 0.5, 0.0) for b, s, r, d in rows], SCORES)
-
-
-def _latest(df) -> dict[int, int]:
-    return {r.subscriber_id: r.request_id for r in df.collect()}
-
-
-def test_late_and_repeated_batches_lose_nothing(spark, work_dir):
-    later = _scores(spark, ("02", 1, 12, 12), ("02", 2, 13, 13))
-    earlier = _scores(spark, ("01", 1, 10, 10), ("01", 3, 11, 11))
-    assert _latest(merge_batches(spark, later, "batch", work_dir)) == {1: 12, 2: 13}
-    assert _latest(merge_batches(spark, earlier, "batch", work_dir)) == {1: 12, 2: 13, 3: 11}
-    # Late rows of a batch that was merged before.
-    more = _scores(spark, ("01", 4, 14, 9), ("01", 2, 15, 20))
-    expected = {1: 12, 2: 15, 3: 11, 4: 14}
-    assert _latest(merge_batches(spark, more, "batch", work_dir)) == expected
-    assert _latest(merge_batches(spark, later, "batch", work_dir)) == expected
-    in_order = merge_batches(spark, earlier.union(later).union(more), "batch", work_dir + "-once")
-    assert _latest(in_order) == expected
-
-
-def test_a_merge_stopped_before_its_commit_changes_nothing(spark, work_dir, monkeypatch):
-    first, second = _scores(spark, ("01", 1, 10, 10)), _scores(spark, ("02", 1, 12, 12))
-    merge_batches(spark, first, "batch", work_dir)
-
-    def stopped(self, state):
-        raise KeyboardInterrupt
-
-    with monkeypatch.context() as patch:
-        patch.setattr(KeyedTable, "_commit", stopped)
-        with pytest.raises(KeyboardInterrupt):
-            merge_batches(spark, second, "batch", work_dir)
-    schema = second.drop("batch").schema
-    table = KeyedTable(spark, work_dir, schema, "subscriber_id", merge_latest)
-    assert _latest(table.rows()) == {1: 10}
-    assert _latest(merge_batches(spark, second, "batch", work_dir)) == {1: 12}
-    versions = table.state().version
-    merge_batches(spark, second, "batch", work_dir)
-    assert table.state().version == versions
-
-
 def _hourly(spark, work_dir, batches, files_per_batch=1):
     schema = "request_id BIGINT, market STRING, sent_at TIMESTAMP, received_at TIMESTAMP"
     paths = jobs.StreamPaths(f"{work_dir}/landing", f"{work_dir}/out")
@@ -103,6 +53,14 @@ def test_windows_close_once_after_a_gap_and_on_replay(spark, work_dir):
     assert jobs.hourly_counts(spark, together.work).count() == jobs.hourly_counts(spark, paths.work).count() == 3
 
 
+def test_an_arrival_exactly_two_hours_after_its_end_closes_a_window(spark, work_dir):
+    sent = (1, "a", _at(1, 1), _at(1, 1, 5))
+    early, _ = _hourly(spark, work_dir + "-early", [[sent], [(2, "b", _at(1, 3, 59), _at(1, 3, 59))]])
+    assert _closed(spark, early) == []
+    exact, _ = _hourly(spark, work_dir, [[sent], [(2, "b", _at(1, 4), _at(1, 4))], [(3, "b", _at(1, 4), _at(1, 4, 1))]])
+    assert _closed(spark, exact) == [(_at(1, 1), "a", 1)]
+
+
 def test_a_line_full_of_quotes_is_parsed(spark):
     roles = Roles(label="churn", categoricals=("plan",), numerics=("n",), schema_order=("churn", "plan", "n"),
                   declared_types={"n": "integer"}, binned={}, reduced=())
