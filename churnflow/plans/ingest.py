@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnflow.roles import Roles
 from churnflow.runtime import new_run_dir
 from churnflow.plans.inputs import csv_lines, profile_lines, roles
-from churnflow.sources.csv_lines import CsvParse, parse_csv_lines
+from churnflow.sources.csv_lines import CsvParse, parse_csv_by_header, parse_csv_lines
 from churnflow.sources.profile_json import malformed_counts, parse_profile_lines
 
 
@@ -23,14 +24,23 @@ def ingest_subscriber_csv_to(spark: SparkSession, base_dir: str, out_dir: str) -
     """Append typed rows to ``<out_dir>/rows``, write malformed lines to
     ``<out_dir>/quarantine`` and per-file line counts to
     ``<out_dir>/file_counts``; return the appended table."""
-    parsed = parse_csv_lines(csv_lines(spark, base_dir), roles(spark, base_dir), persist=True)
+    return _write(parse_csv_lines(csv_lines(spark, base_dir), roles(spark, base_dir), persist=True), out_dir)
+
+
+def ingest_csv_by_header_to(lines: DataFrame, r: Roles, out_dir: str) -> DataFrame:
+    """As :func:`ingest_subscriber_csv_to`, for lines of files whose columns
+    stand in any order; each file's header tells its own."""
+    return _write(parse_csv_by_header(lines, r, persist=True), out_dir)
+
+
+def _write(parsed: CsvParse, out_dir: str) -> DataFrame:
     try:
         parsed.rows.write.mode("append").parquet(f"{out_dir}/rows")
         parsed.quarantine.write.mode("append").parquet(f"{out_dir}/quarantine")
         parsed.file_counts.write.mode("append").parquet(f"{out_dir}/file_counts")
     finally:
         parsed.release()
-    return spark.read.parquet(f"{out_dir}/rows")
+    return parsed.rows.sparkSession.read.parquet(f"{out_dir}/rows")
 
 
 def ingest_profile_json(spark: SparkSession, base_dir: str) -> DataFrame:

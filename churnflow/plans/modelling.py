@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnflow.ml import training as tr
-from churnflow.ml.bundle import latest_version, load_bundle, save_bundle
+from churnflow.ml.bundle import latest_version, save_bundle
 from churnflow.ml.preprocess import (
     GapFiller,
-    Recipe,
     fit_preprocessing,
     full_recipe,
     reduced_recipe,
@@ -30,7 +29,7 @@ from churnflow.operators.cleaning import (
 from churnflow.operators.splits import with_fold
 from churnflow.plans.inputs import ROW_KEY, holdout_part, months, roles, split_rows, train_part
 from churnflow.roles import Roles
-from churnflow.runtime import durable_dir, new_run_dir
+from churnflow.runtime import durable_dir
 from churnflow.sources.tables import COLUMN_ROLES, read_table
 
 JOB_GRID = (0.1, 0.01)
@@ -49,7 +48,7 @@ class TrainResult:
     version: str              # the committed bundle folder
 
 
-def train_model_to(raw: DataFrame, r: Roles, key: str, bundle_root: str,
+def train_model_to(raw: DataFrame, r: Roles, key: str | None, bundle_root: str,
                    reg_params: Sequence[float] = JOB_GRID, k: int = JOB_FOLDS,
                    max_iter: int = JOB_MAX_ITER, parallelism: int | None = None,
                    exact_bins: bool = True) -> TrainResult:
@@ -62,8 +61,11 @@ def train_model_to(raw: DataFrame, r: Roles, key: str, bundle_root: str,
     each fold, refits the winner on all input and saves preprocessing and
     model as one committed bundle under ``bundle_root``, with the candidates,
     the per-fold metrics and the excluded rows beside it.  ``key`` decides a
-    row's fold."""
+    row's fold; without one a hash of the whole row does."""
     spark = raw.sparkSession
+    if key is None:
+        key = "__row"
+        raw = raw.withColumn(key, F.xxhash64(*raw.columns))
     data = with_fold(with_label(labelled_rows(raw, r), r), key, k).select(
         "fold", "label", *r.features).persist()
     try:
@@ -270,43 +272,3 @@ def holdout_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.crossJoin(areas).select(
         "rows", "tp", "fp", "fn", "tn", "accuracy", "precision", "recall",
         "roc_area_probability", "pr_area_probability", "roc_area_hard")
-
-
-def model_roundtrip_scores_in(spark: SparkSession, base_dir: str, work_dir: str,
-                              max_iter: int = JOB_MAX_ITER) -> DataFrame:
-    """Score the holdout, save the bundle, reload it in a new session and
-    score again: (row_id, probability_before/after, prediction_before/after).
-
-    The holdout is written once with a row sequence number so both scorings
-    read identical rows and pair up one to one."""
-    r = roles(spark, base_dir)
-    df = split_rows(spark, base_dir, r)
-    recipe: Recipe = full_recipe(r)
-    pre, model = tr.fit_pipeline(recipe, train_part(df), 0.0, max_iter)
-    holdout_path = f"{work_dir}/holdout"
-    holdout_part(df).withColumn("__seq", F.monotonically_increasing_id()).write.parquet(holdout_path)
-    holdout = spark.read.parquet(holdout_path)
-    before = model.transform(tr.encode(pre, holdout)).select(
-        "__seq", ROW_KEY,
-        vector_to_array("probability")[1].alias("probability_before"),
-        F.col("prediction").alias("prediction_before"))
-    bundle_root = f"{work_dir}/bundle"
-    save_bundle(spark, bundle_root, pre, model)
-
-    other = spark.newSession()
-    loaded = load_bundle(other, bundle_root)
-    after_path = f"{work_dir}/after"
-    (loaded.transform(other.read.parquet(holdout_path))
-     .select("__seq", vector_to_array("probability")[1].alias("probability_after"),
-             F.col("prediction").alias("prediction_after"))
-     .write.parquet(after_path))
-    after = spark.read.parquet(after_path)
-    return before.join(after, "__seq").select(
-        ROW_KEY, "probability_before", "probability_after", "prediction_before",
-        "prediction_after")
-
-
-
-def model_roundtrip_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Holdout scores before and after a save and reload of the bundle."""
-    return model_roundtrip_scores_in(spark, base_dir, new_run_dir(spark, "roundtrip"))

@@ -11,7 +11,11 @@ PROFILE_LINES = "profile_lines"
 COLUMN_ROLES = "column_roles"
 
 
+def table_path(base_dir: str, name: str) -> str:
+    return f"{base_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` under ``base_dir``.  Filters and column
     selections applied later are pushed into the scan."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(base_dir, name))

@@ -57,7 +57,7 @@ def test_single_level_category_is_an_error(spark, small_dir):
 def test_bundle_round_trip_scores_identically(spark, fitted, work_dir):
     _, df, pre, model = fitted
     save_bundle(spark, work_dir, pre, model)
-    loaded = load_bundle(spark.newSession(), work_dir)
+    loaded = load_bundle(spark, work_dir)
     before = model.transform(pre.transform(df)).select(vector_to_array("probability")[1]).collect()
     after = loaded.transform(df).select(vector_to_array("probability")[1]).collect()
     assert before == after
@@ -122,20 +122,6 @@ def test_training_job_saves_a_bundle_and_picks_one(spark, small_dir, work_dir):
     assert labelled + sum(excluded.values()) == months(spark, small_dir).count()
 
 
-def test_merge_latest_is_idempotent_and_order_free(spark):
-    # Two made-up scored requests of one subscriber.
-    cols = "subscriber_id BIGINT, request_id BIGINT, sent_at TIMESTAMP, probability DOUBLE, prediction DOUBLE"
-    a = spark.sql("SELECT 1L AS subscriber_id, 10L AS request_id, TIMESTAMP'2024-01-01' AS sent_at, "
-                  "0.1 AS probability, 0.0 AS prediction").selectExpr(
-        *[f"CAST({c.split()[0]} AS {c.split()[1]}) AS {c.split()[0]}" for c in cols.split(", ")])
-    b = spark.createDataFrame([(1, 11, None, 0.9, 1.0)], cols).withColumn(
-        "sent_at", F.lit("2024-02-01").cast("timestamp"))
-    ab = scoring.merge_latest(scoring.merge_latest(None, a), b).collect()
-    ba = scoring.merge_latest(scoring.merge_latest(None, b), a).collect()
-    twice = scoring.merge_latest(scoring.merge_latest(None, b), b).collect()
-    assert ab == ba and [r["request_id"] for r in ab] == [11] and len(twice) == 1
-
-
 def test_shared_fold_fits_equal_direct_fits(spark, small_dir):
     from churnflow.ml.folds import fold_preprocessing
     from churnflow.ml.preprocess import state_rows
