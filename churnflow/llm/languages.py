@@ -16,9 +16,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from churnflow.llm.words import SPACED, row_runs, text_bytes
 
@@ -196,6 +196,8 @@ def train_languages(labelled: DataFrame, noise: bool = False) -> ByteNetwork | N
     chosen = rows.withColumn("key", key).where(
         F.pmod(F.col("key"), F.lit(1_000_003)) / 1_000_003.0 < share[F.col("lang")]
     )
+    # Copies share their key; one of them is enough.
+    chosen = chosen.dropDuplicates(["lang", "key"])
     order = Window.partitionBy("lang").orderBy("key", "bytes")
     sample = (
         chosen.mapInArrow(_sampled_windows, "lang string, key long, bytes binary")
@@ -241,39 +243,55 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFram
     All windows of the whole text count, by their length.  A text that is null
     or has no letter, or any text without a network, is ``und`` with score 0.
     """
-    return with_languages(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), network, ["doc_id"])
+    shared = docs.sparkSession.sparkContext.broadcast(network)
 
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, scores = _text_languages(shared.value, batch.column("text"))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), names, pa.array(scores)], names=["doc_id", "lang_pred", "score"])
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        predict, "doc_id long, lang_pred string, score double"
+    )
 
-def with_languages(docs: DataFrame, network: ByteNetwork | None, columns: list[str]) -> DataFrame:
-    """The given columns of ``docs`` with ``lang_pred`` and ``score``, as :func:`identify_languages` finds them."""
-    model = docs.sparkSession.sparkContext.broadcast(network)
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        net = model.value
+def keep_known_languages(docs: DataFrame, network: ByteNetwork | None, lowest: float) -> DataFrame:
+    """The rows of ``docs`` in a language the network knows, with a score of
+    ``lowest`` or more.  A missing ``lang`` is filled with the predicted one; all
+    other columns stay as they are."""
+    shared = docs.sparkSession.sparkContext.broadcast(network)
+    place = docs.columns.index("lang")
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = text_bytes(batch.column("text"))
-            known = np.zeros(batch.num_rows, bool)
-            scores = np.zeros((batch.num_rows, len(net.classes) if net else 1))
-            for first, last in row_runs(offsets) if net else ():
-                begin, end = offsets[first], offsets[last]
-                local = offsets[first : last + 1] - begin
-                known[first:last] = has_letter(data[begin:end], local)
-                windows, rows, used = cut_windows(data[begin:end], local)
-                for part in range(0, len(windows), 256):
-                    chosen = slice(part, part + 256)
-                    chances = net.predict(windows[chosen]) * used[chosen, None]
-                    np.add.at(scores, rows[chosen] + first, chances)
-            if net and net.classes[-1] == NOISE:
-                scores = scores[:, :-1]
-            lengths = np.maximum(np.diff(offsets), 1)
-            known &= scores.sum(axis=1) > 0
-            best = scores.argmax(axis=1)
-            score = np.where(known, scores[np.arange(len(best)), best] / lengths, 0.0)
-            names = [net.classes[b] if k else UNKNOWN for b, k in zip(best, known)]
-            yield pa.RecordBatch.from_arrays(
-                [*map(batch.column, columns), pa.array(names, pa.string()), pa.array(np.clip(score, 0, 1))],
-                names=[*columns, "lang_pred", "score"],
-            )
-
-    found = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
-    return docs.mapInArrow(predict, T.StructType([*docs.select(columns).schema, *found]))
+            names, scores = _text_languages(shared.value, batch.column("text"))
+            columns = list(batch.columns)
+            columns[place] = pc.coalesce(columns[place], names.cast(columns[place].type))
+            kept = pc.and_(pc.not_equal(names, UNKNOWN), pa.array(scores >= lowest))
+            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names).filter(kept)
+
+    return docs.mapInArrow(known, docs.schema)
+
+
+def _text_languages(net: ByteNetwork | None, column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Language and score of each text."""
+    data, offsets = text_bytes(column)
+    known = np.zeros(len(column), bool)
+    scores = np.zeros((len(column), len(net.classes) if net else 1))
+    for first, last in row_runs(offsets) if net else ():
+        begin, end = offsets[first], offsets[last]
+        local = offsets[first : last + 1] - begin
+        known[first:last] = has_letter(data[begin:end], local)
+        windows, rows, used = cut_windows(data[begin:end], local)
+        for part in range(0, len(windows), 256):
+            chosen = slice(part, part + 256)
+            chances = net.predict(windows[chosen]) * used[chosen, None]
+            np.add.at(scores, rows[chosen] + first, chances)
+    if net and net.classes[-1] == NOISE:
+        scores = scores[:, :-1]
+    lengths = np.maximum(np.diff(offsets), 1)
+    known &= scores.sum(axis=1) > 0
+    best = scores.argmax(axis=1)
+    score = np.where(known, scores[np.arange(len(best)), best] / lengths, 0.0)
+    names = [net.classes[b] if k else UNKNOWN for b, k in zip(best, known)]
+    return pa.array(names, pa.string()), np.clip(score, 0, 1)

@@ -29,8 +29,8 @@ SHINGLE_WORDS = 5
 #: documents of similarity 0.3 with one of 0.026.
 BANDS, BAND_BINS = 36, 6
 BINS = BANDS * BAND_BINS
-#: Full sets are compared in blocks of this many documents.
-BLOCK_DOCS = 512
+#: Full sets are compared in blocks of about this many documents and shingles at most.
+BLOCK_DOCS, BLOCK_SHINGLES = 512, 200_000
 
 PRINT_A, PRINT_B = 0x1234567, 0x89ABCDE
 _WORD_STEPS = mix(np.arange(1, 64, dtype=np.uint64))
@@ -226,11 +226,13 @@ def near_copy_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
         .distinct()
     )
     near = components(stars)
-    blocks = (
-        near.groupBy("component")
-        .agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
+    needed = F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    sized = staged.save(
+        near.join(sets.select("node", "n_shingles"), "node").groupBy("component").agg(needed.alias("blocks"), F.sum("n_shingles").alias("n"), F.count("*").alias("docs"))
     )
-    packs = max(1, near.count() // BLOCK_DOCS)
+    blocks = sized.select("component", "blocks")
+    total = sized.agg(F.sum("n"), F.sum("docs")).first()
+    packs = 1 + max((total[0] or 0) // BLOCK_SHINGLES, (total[1] or 0) // BLOCK_DOCS)
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     placed = near.join(blocks, "component").select(
         "node",
@@ -280,5 +282,7 @@ def drop_near_copies(docs: DataFrame, percent: int = 85) -> DataFrame:
     doc_id one stays.  Rows without doc_id all stay.
     """
     kept = near_copy_groups(docs, percent).where("kept and doc_id is not null").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    named = docs.join(kept, "doc_id", "left_semi")
+    if not docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").isEmpty():
+        named = named.dropDuplicates(["doc_id"])
     return named.select(*docs.columns).unionByName(docs.where("doc_id is null"))

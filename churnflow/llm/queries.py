@@ -54,17 +54,11 @@ def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     return token_digests(read_table(spark, base_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
 
 
-def labelled_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
-    """``text`` and ``toxic`` of the labelled documents that may be learned from."""
-    known = labels.where(~held_out & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return docs.select("doc_id", "text").join(known, "doc_id").select("text", "toxic")
-
-
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labels."""
     docs = read_table(spark, base_dir, "documents")
     labels = read_table(spark, base_dir, "labels")
-    model = train_toxicity(labelled_toxicity(docs, labels, fold(5) == 0))
+    model = train_toxicity(docs, labels.where(fold(5) != 0))
     return _with_part(score_toxicity(docs, model), fold(5) == 0, "score", "predicted")
 
 

@@ -17,10 +17,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnflow.llm.words import LETTERS, hash_spans, hash_word, mix, span_runs
+from churnflow.runtime import Staged
 
 #: Words that insult, demean or threaten, by language.
 LEXICON = {
@@ -47,8 +48,9 @@ SAMPLE_TEXTS, FOUND_VOTERS, FEATURES = 2_500, 60, 400
 #: Log-odds that a known label adds to the votes: labels are wrong in about 2 % of texts.
 LABEL_ODDS = 3.9
 #: Inflected insults share a stem, here a word's first bytes.  A stem counts
-#: where a text repeats it: twice, and in this share of its words.
-STEM_BYTES, STEM_TIMES, STEM_SHARE = 5, 2, 0.006
+#: where some window of the text repeats it: twice, and in this share of its words.
+#: Windows overlap by half and cover the whole text, so length hides no passage.
+STEM_BYTES, STEM_TIMES, STEM_SHARE, STEM_WINDOW = 5, 2, 0.006, 1000
 
 
 def stem_hashes(part: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -57,17 +59,33 @@ def stem_hashes(part: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return np.where(ends - starts >= STEM_BYTES, mix(stems ^ np.uint64(0x5EED)), np.uint64(0))
 
 
-def repeated(rows: np.ndarray, stems: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and stems of the stems that a row repeats; ``words`` counts each row's words."""
-    order = np.lexsort((stems, rows))
-    rows, stems = rows[order], stems[order]
+def repeated(
+    rows: np.ndarray, places: np.ndarray, stems: np.ndarray, words: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and stems of the stems that a window of the row repeats.
+
+    ``places`` tells how many words of its row are before each stem, and ``words``
+    counts each row's words."""
+    half = STEM_WINDOW // 2
+    windows = np.maximum(-(-words // half) - 1, 1)
+    first = np.cumsum(windows) - windows
+    # Each stem lies in the window that starts with its half and in the one before.
+    part = np.concatenate([places // half, places // half - 1])
+    rows, stems = np.tile(rows, 2), np.tile(stems, 2)
+    within = (part >= 0) & (part < windows[rows]) & (stems != 0)
+    rows, stems, part = rows[within], stems[within], part[within]
+    window = first[rows] + part
+    order = np.lexsort((stems, window))
+    rows, stems, part, window = rows[order], stems[order], part[order], window[order]
     fresh = np.ones(len(rows), bool)
-    fresh[1:] = (rows[1:] != rows[:-1]) | (stems[1:] != stems[:-1])
-    first = np.flatnonzero(fresh)
-    times = np.diff(np.append(first, len(rows)))
-    rows, stems = rows[first], stems[first]
-    kept = (times >= STEM_TIMES) & (times >= STEM_SHARE * words[rows]) & (stems != 0)
-    return rows[kept], stems[kept]
+    fresh[1:] = (window[1:] != window[:-1]) | (stems[1:] != stems[:-1])
+    begin = np.flatnonzero(fresh)
+    times = np.diff(np.append(begin, len(rows)))
+    rows, stems, part = rows[begin], stems[begin], part[begin]
+    size = np.minimum(words[rows] - part * half, STEM_WINDOW)
+    kept = (times >= STEM_TIMES) & (times >= STEM_SHARE * size)
+    pairs = np.unique(np.stack([rows[kept].astype(np.uint64), stems[kept]]), axis=1)
+    return pairs[0].astype(np.int64), pairs[1]
 
 
 @dataclass
@@ -121,9 +139,9 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, last, part, starts, ends, bounds in span_runs(batch.column("text"), LETTERS):
             hashes, counts = hash_spans(part, starts, ends, LETTERS), np.diff(bounds)
-            rows, stems = repeated(
-                np.repeat(np.arange(last - first), counts), stem_hashes(part, starts, ends), counts
-            )
+            rows = np.repeat(np.arange(last - first), counts)
+            places = np.arange(len(rows)) - bounds[:-1][rows]
+            rows, stems = repeated(rows, places, stem_hashes(part, starts, ends), counts)
             cuts = np.searchsorted(rows, np.arange(last - first + 1))
             words = [
                 np.concatenate([np.unique(hashes[a:b]), stems[c:d]]).view(np.int64)
@@ -181,27 +199,32 @@ def _logistic(held: np.ndarray, goal: np.ndarray, weights: np.ndarray, penalty:
     return found[:-1], float(found[-1])
 
 
-def train_toxicity(labelled: DataFrame) -> ToxicWords:
-    """Learn from ``text`` and ``toxic`` (0 or 1) of at most ``SAMPLE_TEXTS`` texts per label.
+def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicWords:
+    """Learn from at most ``SAMPLE_TEXTS`` labelled texts per label.
 
-    Rows without a label are ignored.  Without any labelled text the lexicon
-    alone decides.
+    ``docs`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and
+    ``toxic`` (0 or 1; other rows are ignored, and of several labels the higher
+    counts).  Ids are sampled first, so only the sampled texts leave the tasks that
+    read them.  Without texts of both labels the lexicon alone decides.
     """
     lexicon = np.array(
         sorted({hash_word(w, LETTERS) for words in LEXICON.values() for w in words.split()}), np.uint64
     )
-    rows = labelled.select(F.col("toxic").cast("int").alias("toxic"), "text").where("toxic in (0, 1)")
-    counts = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    key = F.xxhash64(F.lit(2), "text")
-    share = F.when(F.col("toxic") == 1, min(1.0, 1.2 * SAMPLE_TEXTS / counts.get(1, 1))).otherwise(
-        min(1.0, 1.2 * SAMPLE_TEXTS / counts.get(0, 1))
+    known = (
+        labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+        .where("toxic in (0, 1)")
+        .groupBy("doc_id")
+        .agg(F.max("toxic").alias("toxic"))
+        .join(docs.select("doc_id"), "doc_id", "left_semi")
     )
-    order = Window.partitionBy("toxic").orderBy("key")
+    known = Staged(docs.sparkSession, "toxicity").save(known)
+    counts = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
+    chosen = [known.where(F.col("toxic") == k).orderBy(F.xxhash64(F.lit(2), "doc_id"), "doc_id").limit(SAMPLE_TEXTS) for k in (0, 1)]
     sample = (
-        rows.withColumn("key", key)
-        .where(F.pmod("key", F.lit(1_000_003)) / 1_000_003.0 < share)
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= SAMPLE_TEXTS)
+        docs.select("doc_id", "text")
+        .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+        .dropDuplicates(["doc_id"])
+        .select("toxic", "text")
         .mapInArrow(_features, "toxic int, words array<long>, patterns array<boolean>")
         .toPandas()
     )
@@ -226,38 +249,50 @@ def train_toxicity(labelled: DataFrame) -> ToxicWords:
     return ToxicWords(features[kept], found_weights[kept], bias)
 
 
+def _text_scores(words: ToxicWords, column: pa.Array) -> np.ndarray:
+    """The chance of each text to be toxic."""
+    known = np.zeros(1 << 16, bool)
+    known[(words.hashes & np.uint64(0xFFFF)).astype(np.int64)] = True
+    sums = np.full(len(column), words.bias)
+    for first, last, part, starts, ends, bounds in span_runs(column, LETTERS):
+        hashes, stems = hash_spans(part, starts, ends, LETTERS), stem_hashes(part, starts, ends)
+        near, maybe = (np.flatnonzero(known[(x & np.uint64(0xFFFF)).astype(np.int64)]) for x in (hashes, stems))
+        row, maybe_row = (np.searchsorted(bounds, x, "right") - 1 for x in (near, maybe))
+        stem_row, stem = repeated(maybe_row, maybe - bounds[:-1][maybe_row], stems[maybe], np.diff(bounds))
+        row, value = np.append(row, stem_row), np.append(hashes[near], stem)
+        if len(row) and len(words.hashes):
+            place = np.minimum(np.searchsorted(words.hashes, value), len(words.hashes) - 1)
+            hit = words.hashes[place] == value
+            pairs = np.unique(row[hit] * len(words.hashes) + place[hit])
+            row, place = np.divmod(pairs, len(words.hashes))
+            np.add.at(sums, row + first, words.weights[place])
+    return 1 / (1 + np.exp(-np.clip(sums, -30, 30)))
+
+
 def score_toxicity(docs: DataFrame, model: ToxicWords) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1, higher is more toxic) and ``predicted``
     (1 from a score of 0.5) of every whole text; null counts as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = shared.value
-        known = np.zeros(1 << 16, bool)
-        known[(words.hashes & np.uint64(0xFFFF)).astype(np.int64)] = True
         for batch in batches:
-            sums = np.full(batch.num_rows, words.bias)
-            for first, last, part, starts, ends, bounds in span_runs(batch.column("text"), LETTERS):
-                counts = np.diff(bounds)
-                hashes, stems = hash_spans(part, starts, ends, LETTERS), stem_hashes(part, starts, ends)
-                near, maybe = (
-                    np.flatnonzero(known[(x & np.uint64(0xFFFF)).astype(np.int64)]) for x in (hashes, stems)
-                )
-                row, maybe_row = (np.searchsorted(bounds, x, "right") - 1 for x in (near, maybe))
-                stem_row, stem = repeated(maybe_row, stems[maybe], counts)
-                row, value = np.append(row, stem_row), np.append(hashes[near], stem)
-                if len(row) and len(words.hashes):
-                    place = np.minimum(np.searchsorted(words.hashes, value), len(words.hashes) - 1)
-                    hit = words.hashes[place] == value
-                    pairs = np.unique(row[hit] * len(words.hashes) + place[hit])
-                    row, place = np.divmod(pairs, len(words.hashes))
-                    np.add.at(sums, row + first, words.weights[place])
-            score = 1 / (1 + np.exp(-np.clip(sums, -30, 30)))
+            scores = _text_scores(shared.value, batch.column("text"))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(score), pa.array((score >= 0.5).astype(np.int32))],
+                [batch.column("doc_id"), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))],
                 names=["doc_id", "score", "predicted"],
             )
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         score, "doc_id long, score double, predicted int"
     )
+
+
+def drop_toxic(docs: DataFrame, model: ToxicWords) -> DataFrame:
+    """The rows of ``docs``, all columns as they are, whose text scores below 0.5."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_text_scores(shared.value, batch.column("text")) < 0.5))
+
+    return docs.mapInArrow(clean, docs.schema)

@@ -29,7 +29,7 @@ from churnflow.llm.near_copies import drop_near_copies, near_copy_groups
 from churnflow.llm.page_text import extract_pages
 from churnflow.llm.pieces import PieceCodec, encode_documents, token_digests
 from churnflow.llm.source_mix import mix_report, mixed_documents, source_targets
-from churnflow.llm.toxicity import score_toxicity, train_toxicity
+from churnflow.llm.toxicity import drop_toxic, repeated, score_toxicity, train_toxicity
 
 DOCS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT, ids STRING"
 ENGLISH = "the old house by the river was sold to a young couple who had been looking for something like this"
@@ -161,7 +161,7 @@ def test_corpus_keeps_only_texts_in_a_known_language(spark):
     # Made up for the test: encoded random bytes and random letters, no real keys.
     texts += [pick.randbytes(600).hex(), base64.b64encode(pick.randbytes(600)).decode()]
     texts += ["".join(pick.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(900)), "12 34", None]
-    docs = documents(spark, texts, langs=langs)
+    docs = documents(spark, texts, langs=langs).withColumn("score", F.lit("x")).withColumn("lang_pred", F.lit(1))
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert kept.columns == docs.columns
     assert {r.doc_id: r.lang for r in kept.collect()} == {i: ("en", "de")[i % 2] for i in range(200)}
@@ -175,15 +175,31 @@ def test_tokens_come_back_as_text(spark):
 
 def test_toxicity_of_held_out_texts(spark, odd_texts):
     texts = [prose(i, 60) + (" you worthless idiot" if i % 4 == 0 else "") for i in range(200)]
-    labelled = spark.createDataFrame([(t, int(i % 4 == 0)) for i, t in enumerate(texts[:120])], "text STRING, toxic INT")
-    model = train_toxicity(labelled.union(spark.createDataFrame([(None, None), ("x", None)], labelled.schema)))
+    labels = [(i, int(i % 4 == 0)) for i in range(120)] + [(0, 0), (5, None), (None, 1), (10_000, 1)]
+    labels = spark.createDataFrame(labels, "doc_id LONG, toxic INT")
+    model = train_toxicity(documents(spark, texts), labels)
     found = score_toxicity(documents(spark, texts).where("doc_id >= 120"), model).collect()
     assert all(r.predicted == int(r.doc_id % 4 == 0) for r in found)
     assert all(0 <= r.score <= 1 and r.predicted == 0 for r in score_toxicity(documents(spark, odd_texts), model).collect())
-    unlabelled = train_toxicity(labelled.limit(0))
+    kept = drop_toxic(documents(spark, texts), model)
+    assert kept.columns == documents(spark, []).columns and {r.doc_id for r in kept.collect()} == {i for i in range(200) if i % 4}
+    unlabelled = train_toxicity(documents(spark, texts), labels.limit(0))
     assert [r.predicted for r in score_toxicity(documents(spark, ["you idiot", "fine day"]), unlabelled).collect()] == [1, 0]
 
 
+def test_a_passage_of_insults_counts_in_short_and_in_very_long_texts():
+    insults, rest = [7] * 20, list(range(100, 30_000))
+
+    def found(words):
+        stems = np.array(words, np.uint64)
+        return set(repeated(np.zeros(len(stems), np.int64), np.arange(len(stems)), stems, np.array([len(stems)]))[1].tolist())
+
+    for length in (30, 999, 1000, 1001, 1499, 3000, 29_000):
+        for start in (0, length // 3, length):
+            assert found(rest[:start] + insults + rest[start:length]) == {7}
+    assert found([7, *rest[:4000], 7]) == found([7]) == found([0, 0, 0]) == set()
+
+
 def test_language_model_against_counted_words(spark, odd_texts):
     texts = odd_texts + [prose(i, 200) for i in range(30)]
     held = F.col("doc_id") % 5 == 0
