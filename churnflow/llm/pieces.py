@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -24,33 +24,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnflow.llm.words import row_runs, text_bytes
+
 SPACE = "▁"
 #: Encodings of distinct words and tested token pairs remembered by each Python worker.
-KEPT_WORDS, KEPT_PAIRS = 300_000, 500_000
+KEPT_WORDS, KEPT_PAIRS = 150_000, 250_000
+#: Texts encoded or decoded together, in bytes.
+RUN_BYTES = 1 << 22
 _CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+$")
 
 
-class PieceCodec:
+class PieceDecoder:
+    """What each token id stands for; all that decoding needs."""
+
+    def __init__(self, model: bytes):
+        self._read(sentencepiece.SentencePieceProcessor(model_proto=model))
+
+    def _read(self, source: sentencepiece.SentencePieceProcessor) -> None:
+        size = source.get_piece_size()
+        self.raw = [b""] * size
+        for i in range(size):
+            piece = source.id_to_piece(i)
+            if source.is_byte(i):
+                self.raw[i] = bytes([int(piece[3:5], 16)])
+            elif source.is_unknown(i):
+                self.raw[i] = " ⁇ ".encode()
+            elif not source.is_control(i):
+                self.raw[i] = piece.replace(SPACE, " ").encode()
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of ids; begin and end give nothing, stray bytes a replacement character."""
+        joined = b"".join(map(self.raw.__getitem__, ids.tolist()))
+        if joined[:1] == b" ":
+            joined = joined[1:]
+        return joined.decode("utf-8", "replace")
+
+
+class PieceCodec(PieceDecoder):
     """Encoder and decoder of one SentencePiece BPE model with byte fallback."""
 
     def __init__(self, model: bytes):
         source = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self._read(source)
         size = source.get_piece_size()
         self.begin, self.end = source.bos_id(), source.eos_id()
         self.text = [source.id_to_piece(i) for i in range(size)]
         self.score: dict[str, float] = {}
-        self.raw = [b""] * size
         self.byte_id = [0] * 256
         for i, piece in enumerate(self.text):
             if source.is_byte(i):
-                value = int(piece[3:5], 16)
-                self.byte_id[value] = i
-                self.raw[i] = bytes([value])
-            elif source.is_unknown(i):
-                self.raw[i] = " ⁇ ".encode()
-            elif not source.is_control(i):
+                self.byte_id[int(piece[3:5], 16)] = i
+            elif not source.is_unknown(i) and not source.is_control(i):
                 self.score[piece] = source.get_score(i)
-                self.raw[i] = piece.replace(SPACE, " ").encode()
         if not any(self.byte_id):
             raise ValueError("the model has no byte pieces to fall back to")
         self.by_word = not any(SPACE in piece.lstrip(SPACE) for piece in self.score)
@@ -184,19 +209,17 @@ class PieceCodec:
             encoded.append(ids)
         return b"".join(encoded)
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of ids; begin and end give nothing, stray bytes a replacement character."""
-        joined = b"".join(map(self.raw.__getitem__, ids.tolist()))
-        if joined[:1] == b" ":
-            joined = joined[1:]
-        return joined.decode("utf-8", "replace")
-
 
 @lru_cache(maxsize=2)
 def _codec(model: bytes) -> PieceCodec:
     return PieceCodec(model)
 
 
+@lru_cache(maxsize=2)
+def _decoder(model: bytes) -> PieceDecoder:
+    return PieceDecoder(model)
+
+
 def _model(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()
@@ -214,7 +237,7 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model.value)
-        for batch in batches:
+        for batch in _parts(batches, lambda b: text_bytes(b.column("text"))[1]):
             encoded = [_whole(codec, text.as_py()) for text in batch.column("text")]
             ends = np.cumsum([0, *(len(ids) // 4 for ids in encoded)])
             ids = pa.ListArray.from_arrays(
@@ -225,6 +248,13 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     return kept.mapInArrow(encode, T.StructType([*kept.schema, T.StructField("ids", T.ArrayType(T.IntegerType()))]))
 
 
+def _parts(batches: Iterator[pa.RecordBatch], offsets: Callable[[pa.RecordBatch], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Batches cut by the sizes of their rows, which ``offsets`` tells in bytes."""
+    for batch in batches:
+        for first, last in row_runs(offsets(batch), RUN_BYTES):
+            yield batch.slice(first, last - first)
+
+
 def _whole(codec: PieceCodec, text: str | None) -> bytes:
     begin, end = (np.array([i], "<u4").tobytes() for i in (codec.begin, codec.end))
     return begin + codec.encode(text or "") + end
@@ -236,8 +266,8 @@ def decode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     kept = docs.drop("decoded")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(model.value)
-        for batch in batches:
+        codec = _decoder(model.value)
+        for batch in _parts(batches, lambda b: 4 * b.column("ids").offsets.to_numpy()):
             texts = [codec.decode(ids.values.to_numpy()) if ids.is_valid else "" for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"]
