@@ -225,15 +225,18 @@ def _model(path: str) -> bytes:
         return file.read()
 
 
-def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
+def encode_documents(docs: DataFrame, model_path: str, decoded: bool = False) -> DataFrame:
     """``docs`` with ``ids`` (array of int), the tokens of ``text`` with begin and end ids.
 
     The ids equal those of the sentencepiece library without sampling.  A null
     or empty text gives the begin and end ids alone.  A column named ``ids``
-    is replaced.
+    is replaced.  With ``decoded`` a column of that name follows, the text that the
+    ids stand for, as :func:`decode_documents` gives it; one pass for both needs
+    half the Python workers of two.
     """
     model = docs.sparkSession.sparkContext.broadcast(_model(model_path))
-    kept = docs.drop("ids")
+    kept = docs.drop("ids", *["decoded"] * decoded)
+    added = [T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())][: 1 + decoded]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model.value)
@@ -243,9 +246,12 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
             ids = pa.ListArray.from_arrays(
                 pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(encoded), "<i4"))
             )
-            yield pa.RecordBatch.from_arrays([*batch.columns, ids], names=[*batch.schema.names, "ids"])
+            columns = [*batch.columns, ids]
+            if decoded:
+                columns.append(pa.array([codec.decode(np.frombuffer(x, "<u4")) for x in encoded], pa.string()))
+            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, *(f.name for f in added)])
 
-    return kept.mapInArrow(encode, T.StructType([*kept.schema, T.StructField("ids", T.ArrayType(T.IntegerType()))]))
+    return kept.mapInArrow(encode, T.StructType([*kept.schema, *added]))
 
 
 def _parts(batches: Iterator[pa.RecordBatch], offsets: Callable[[pa.RecordBatch], np.ndarray]) -> Iterator[pa.RecordBatch]:

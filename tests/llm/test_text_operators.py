@@ -27,7 +27,7 @@ from churnflow.llm.languages import identify_languages, train_languages
 from churnflow.llm.maxent_lm import language_model_scores
 from churnflow.llm.near_copies import drop_near_copies, near_copy_groups
 from churnflow.llm.page_text import extract_pages
-from churnflow.llm.pieces import PieceCodec, encode_documents, token_digests
+from churnflow.llm.pieces import PieceCodec, decode_documents, encode_documents, token_digests
 from churnflow.llm.source_mix import mix_report, mixed_documents, source_targets
 from churnflow.llm.toxicity import drop_toxic, repeated, score_toxicity, train_toxicity
 
@@ -171,6 +171,9 @@ def test_tokens_come_back_as_text(spark):
     texts = ["one two", "ünï 😀", "", None]
     rows = corpus_pipeline.tokenise(spark, documents(spark, texts), "").collect()
     assert {r.doc_id: r.decoded for r in rows} == {i: t or "" for i, t in enumerate(texts)}
+    model = tokenizer("piece_bpe_32k.model")
+    again = decode_documents(encode_documents(documents(spark, texts), model), model).collect()
+    assert {r.doc_id: (r.ids, r.decoded) for r in again} == {r.doc_id: (r.ids, r.decoded) for r in rows}
 
 
 def test_toxicity_of_held_out_texts(spark, odd_texts):
