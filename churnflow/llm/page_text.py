@@ -30,6 +30,13 @@ AROUND_WORDS = set(
     " promo promotion related respond search share sharing sidebar social sponsor sponsored subscribe"
     " subscription toolbar widget complementary contentinfo".split()
 )
+#: Those of them that are also plain words of a topic, as in ``market-share``.  They
+#: count only where the whole class name is made of such words and of ``PART_WORDS``.
+TOPIC_WORDS = set("ad ads banner comment comments menu notice promotion related respond search share sharing social".split())
+PART_WORDS = set(
+    "area articles bar block body box button buttons container content form grid icons inner item items legal"
+    " links list main module outer panel posts section site slot thread top tools unit wrap wrapper".split()
+)
 #: Those of them that also name the layout of a whole page, as in ``header-fixed-layout``.
 LAYOUT_WORDS = set("banner footer header masthead menu nav navbar navigation sidebar toolbar widget".split())
 #: Elements that start and end a block of text.
@@ -55,8 +62,6 @@ _MARKUP = re.compile(
 _NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: A container wins on its host with at least one vote in so many.
 VOTES_PER_WINNER = 20
-#: Plain text of a passage, in characters, that belongs to the article beside it.
-PASSAGE = 80
 _HOLDS = re.compile(r"(?:has|with|without|no)[-_]")
 _HOST = r"^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:]*)"
 
@@ -70,7 +75,13 @@ def _step(tag: str, attributes: str) -> tuple[str, set[str]]:
     # A name such as has-sidebar says what the element holds, not what it is.
     names = [name for name in " ".join(found.values()).lower().split() if not _HOLDS.match(name)]
     step = ".".join([tag, *(re.sub(r"[\d/]+", "#", c) for c in classes[:2])])
-    return step, AROUND_WORDS.intersection(re.split(r"[\s_-]+", " ".join(names)))
+    words: set[str] = set()
+    for name in names:
+        parts = {part.rstrip("0123456789") for part in re.split(r"[_-]+", name)} - {""}
+        meant = parts & AROUND_WORDS
+        if meant - TOPIC_WORDS or parts <= AROUND_WORDS | PART_WORDS:
+            words |= meant
+    return step, words
 
 
 class Block(NamedTuple):
@@ -229,7 +240,7 @@ def _scores(blocks: list[Block]) -> dict[str, float]:
 
 def _widened(blocks: list[Block], container: str) -> str:
     """The article element around a container, or else the outermost one that
-    only adds a higher heading or further passages to it."""
+    only adds headings or passages to it, however short, and no lists of links."""
     outer = container
     while outer:
         if _tag(outer) == "article":
@@ -237,13 +248,9 @@ def _widened(blocks: list[Block], container: str) -> str:
         outer = outer.rpartition("/")[0]
     outer = container.rpartition("/")[0]
     while outer and _tag(outer) not in WHOLE_PAGE:
-        inside = [b for b in blocks if _within(b.path, container)]
         added = [b for b in blocks if _within(b.path, outer) and not _within(b.path, container)]
-        if added:
-            heading = min(b.rank for b in added) < min((b.rank for b in inside), default=7)
-            linked = 2 * sum(b.links for b in added) > sum(len(b.text) for b in added)
-            if linked or not heading and max(b.plain for b in added) < PASSAGE:
-                break
+        if 2 * sum(b.links for b in added) > sum(len(b.text) for b in added):
+            break
         container, outer = outer, outer.rpartition("/")[0]
     return container
 
@@ -256,12 +263,15 @@ def best_container(blocks: list[Block]) -> str | None:
 
 def main_text(blocks: list[Block], agreed: list[str], own: str | None) -> str:
     """Text under that container of the host which suits the page best, or under
-    the page's own best one where they all hold less than half as much."""
+    the page's own best one where none of them overlaps it and holds half as much."""
     if own is None:
         return ""
     if own not in agreed:
         held = {path: sum(b.plain for b in blocks if _within(b.path, path)) for path in (own, *agreed)}
-        fitting = [path for path in agreed if held[path] > 0 and 2 * held[path] >= held[own]]
+        fitting = [
+            path for path in agreed
+            if (_within(path, own) or _within(own, path)) and held[path] > 0 and 2 * held[path] >= held[own]
+        ]
         if fitting:
             scores = _scores(blocks)
             own = min(fitting, key=lambda path: (-scores[path], path))

@@ -293,3 +293,17 @@ def test_pages_keep_the_whole_article_of_each_template(spark):
     rows = [(i, url, page) for i, (url, page, _) in enumerate(pages)]
     found = extract_pages(spark.createDataFrame(rows, "page_id LONG, url STRING, html STRING")).collect()
     assert {r.page_id: r.text for r in found} == {i: text for i, (_, _, text) in enumerate(pages)}
+
+
+def test_pages_keep_short_passages_topics_and_their_own_article(spark):
+    body, end = prose(7, 110), "A short last word."
+    beside = f'<body><nav><a href="/">Home</a></nav><div class="wide"><div class="part"><p>{body}</p></div><div class="rest"><p>{end}</p></div></div></body>'
+    share = f'<body><div class="story"><p>{body}</p><div class="market-share"><p>{end}</p></div><p>At <span class="share-price">12 euros</span> each.</p><div class="share-buttons">Send it</div></div></body>'
+    usual = f'<body><div class="story"><p>{body}</p></div></body>'
+    teaser = f'<body><div class="story"><p>{prose(8, 60)}</p></div><div class="links"><a href="/">{prose(9, 40)}</a></div><div class="report"><p>{body}</p></div></body>'
+    pages = [("https://a.example/", beside, f"{body}\n{end}"), ("https://b.example/", share, f"{body}\n{end}\nAt 12 euros each.")]
+    pages += [("https://c.example/", usual, body)] * 9
+    rows = [(i, url, page) for i, (url, page, _) in enumerate(pages)] + [(99, "https://c.example/", teaser)]
+    found = {r.page_id: r.text for r in extract_pages(spark.createDataFrame(rows, "page_id LONG, url STRING, html STRING")).collect()}
+    assert body in found.pop(99)
+    assert found == {i: text for i, (_, _, text) in enumerate(pages)}
