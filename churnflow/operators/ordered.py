@@ -14,9 +14,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnflow.runtime import Staged
+
 
 def running_totals(counts: DataFrame, order_col: str, measures: Sequence[str],
                    ranges: int = 256, by: Sequence[str] = ()) -> DataFrame:
@@ -52,6 +54,22 @@ def running_totals(counts: DataFrame, order_col: str, measures: Sequence[str],
     return out.drop("__range", *[f"__o_{m}" for m in measures])
 
 
+def with_position(df: DataFrame, order: Sequence[Column], staged: Staged) -> DataFrame:
+    """Add ``position``: each row's place, from 1, in the given order, which
+    must leave no ties.
+
+    Rows are cut into ranges of that order and written, so a range keeps its rows
+    when a task is run again.  Each range numbers its own rows after the sizes
+    of the ranges before it, one small row each."""
+    ranged = staged.save(df.repartitionByRange(*order).withColumn("__range", F.spark_partition_id()))
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__n")).select(
+        "__range", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before"))
+    within = F.row_number().over(Window.partitionBy("__range").orderBy(*order))
+    return ranged.join(F.broadcast(offsets), "__range").withColumn(
+        "position", F.col("__before") + within).drop("__range", "__before")
+
+
 def value_counts(df: DataFrame, column: str) -> DataFrame:
     """(value, n): rows per distinct non-null value, partially aggregated."""
     return (

@@ -12,6 +12,7 @@ from churnflow.plans import (
     ingest,
     modelling,
     monitoring,
+    retention,
     scoring,
 )
 from churnflow.plans.sql import reference_sql
@@ -19,6 +20,7 @@ from compare import duck, rows_match
 
 JOBS = {
     "train_churn_model_excluded_rows": modelling.train_churn_model_excluded_rows,
+    "retention_by_cohort": retention.retention_by_cohort,
     "usage_history_features": monitoring.usage_history_features,
     "request_drift_by_month": monitoring.request_drift_by_month,
     "score_batch_uncoded_requests": scoring.score_batch_uncoded_requests,
