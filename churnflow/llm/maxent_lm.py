@@ -5,7 +5,8 @@ ending, is predicted by a softmax over hashed features of the words before it:
 the last word, the one before (a skip), both together, and the endings of the
 last four.  Within its class a word has the share its count gives it.  Weights
 are learned by distributed gradient updates: every task improves the shared
-weights on its own texts, and the results are averaged per feature.
+weights on its own texts, and the results are averaged per feature.  The table of
+weights grows with the number of distinct words.
 
 Counts cover the whole training text.  The most frequent words travel to every
 task as a table of bounded size; the many rare ones are joined by their hash.
@@ -26,8 +27,14 @@ from churnflow.runtime import Staged
 
 #: Classes: the end of a text, the most common endings, and all other endings.
 CLASSES = 32
-#: Rows of the hashed weight table, and features per word.
-FEATURE_ROWS, FEATURES = 1 << 13, 6
+#: Features per word.
+FEATURES = 6
+#: The hashed weight table has a row for about this many distinct words, and so
+#: grows with the texts.  Every task holds it; the upper bound makes it 32 MB.
+WORDS_PER_ROW = 16
+LEAST_ROWS, MOST_ROWS = 1 << 13, 1 << 18
+#: Weight rows, and tasks' results, that are averaged together.
+ROWS_A_PART, LEARNERS_A_PART = 512, 256
 #: Words whose counts every task holds.
 FREQUENT_WORDS = 300_000
 #: Passes of distributed updates; each trains on its own part of the texts.
@@ -84,8 +91,8 @@ def read_tokens(column: pa.Array) -> Iterator[tuple[int, int, Tokens]]:
         yield first, last, Tokens(hashes, ending, rows, np.arange(len(hashes)) - begin[rows])
 
 
-def features(tokens: Tokens, classes: np.ndarray) -> np.ndarray:
-    """Weight rows of the words before each token."""
+def features(tokens: Tokens, classes: np.ndarray, size: int) -> np.ndarray:
+    """Rows, in a weight table of ``size`` rows, of the words before each token."""
     def back(values: np.ndarray, steps: int, start) -> np.ndarray:
         moved = np.full(len(values), start, values.dtype)
         moved[steps:] = values[: max(0, len(values) - steps)]
@@ -103,7 +110,7 @@ def features(tokens: Tokens, classes: np.ndarray) -> np.ndarray:
         k1 * pair + k2 + np.uint64(1 << 20),
         k3 * pair + k4 + np.uint64(1 << 21),
     ]
-    rows = np.stack([mix(key + np.uint64(i << 40)) % np.uint64(FEATURE_ROWS) for i, key in enumerate(keys)], axis=1)
+    rows = np.stack([mix(key + np.uint64(i << 40)) % np.uint64(size) for i, key in enumerate(keys)], axis=1)
     return rows.astype(np.int32)
 
 
@@ -118,12 +125,20 @@ def class_chances(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return scores
 
 
+def _order(rows: np.ndarray, size: int) -> np.ndarray:
+    """Stable order of row numbers below ``size``, in passes of 16 bits, which numpy sorts by counting."""
+    order = np.argsort(rows.astype(np.uint16), kind="stable")
+    if size > 1 << 16:
+        order = order[np.argsort((rows[order] >> 16).astype(np.uint16), kind="stable")]
+    return order
+
+
 def update(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, kinds: np.ndarray, rate: float = 0.15) -> None:
     """One step of AdaGrad on a batch of tokens, in place."""
     error = class_chances(weights, rows)
     error[np.arange(len(kinds)), kinds] -= 1
     flat = rows.reshape(-1)
-    order = np.argsort(flat.astype(np.int16), kind="stable")
+    order = _order(flat, len(weights))
     flat = flat[order]
     first = np.flatnonzero(np.diff(flat, prepend=-1))
     touched = flat[first]
@@ -187,35 +202,56 @@ def _trained(model):
 
         for batch in batches:
             for _, _, tokens in read_tokens(batch.column("text")):
-                rows.append(features(tokens, shared.classes))
+                rows.append(features(tokens, shared.classes, len(shared.weights)))
                 kinds.append(shared.classes[tokens.endings])
                 held += len(tokens.hashes)
                 learn(False)
         learn(True)
         touched = np.flatnonzero(times)
         if len(touched):
-            change = (weights[touched] - shared.weights[touched]) * times[touched, None]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array((touched % 64).astype(np.int32)),
-                    pa.array(touched.astype(np.int32)),
-                    pa.array(times[touched]),
-                    pa.FixedSizeListArray.from_arrays(pa.array(change.astype(np.float32).reshape(-1)), CLASSES).cast(pa.list_(pa.float32())),
-                ],
-                names=["part", "row", "times", "change"],
-            )
+            change = weights[touched] - shared.weights[touched]
+            yield _changes(touched, times[touched], change)
 
     return train
 
 
-def _summed(table: pa.Table) -> pa.Table:
-    rows, place = np.unique(table.column("row").to_numpy(), return_inverse=True)
-    change = table.column("change").combine_chunks().flatten().to_numpy().reshape(-1, CLASSES)
-    times = np.bincount(place, table.column("times").to_numpy())
-    total = np.zeros((len(rows), CLASSES))
-    np.add.at(total, place, change)
-    mean = (total / times[:, None]).astype(np.float32)
-    return pa.table({"row": rows, "change": [x.tobytes() for x in mean]}, schema=pa.schema([("row", pa.int32()), ("change", pa.binary())]))
+def _changes(rows: np.ndarray, times: np.ndarray, change: np.ndarray) -> pa.RecordBatch:
+    """Changed weight rows, in half precision, with the number of updates behind each."""
+    packed = pa.py_buffer(change.astype(np.float16).tobytes())
+    width = pa.binary(2 * CLASSES)
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array((rows // ROWS_A_PART).astype(np.int32)),
+            pa.array(rows.astype(np.int32)),
+            pa.array(times.astype(np.int64)),
+            pa.FixedSizeBinaryArray.from_buffers(width, len(rows), [None, packed]).cast(pa.binary()),
+        ],
+        names=["part", "row", "times", "change"],
+    )
+
+
+CHANGES = "part int, row int, times long, change binary"
+
+
+def _unpacked(changes: pa.Table) -> np.ndarray:
+    data = b"".join(changes.column("change").to_pylist())
+    return np.frombuffer(data, np.float16).reshape(-1, CLASSES).astype(np.float32)
+
+
+def _averaged(changes: pa.Table) -> pa.Table:
+    """One change per row: the mean over tasks, each counting by its updates."""
+    rows, times = changes.column("row").to_numpy(), changes.column("times").to_numpy()
+    order = np.argsort(rows, kind="stable")
+    rows, times = rows[order], times[order]
+    first = np.flatnonzero(np.diff(rows, prepend=-1))
+    total = np.add.reduceat(times, first)
+    change = np.add.reduceat(_unpacked(changes)[order] * times[:, None], first, axis=0) / total[:, None]
+    return pa.Table.from_batches([_changes(rows[first], total, change)])
+
+
+def _table_rows(distinct: int) -> int:
+    """Rows of the weight table for a number of distinct words: a power of two."""
+    return min(max(1 << (distinct // WORDS_PER_ROW).bit_length(), LEAST_ROWS), MOST_ROWS)
 
 
 def _scored(model):
@@ -227,7 +263,7 @@ def _scored(model):
             for first, last, tokens in read_tokens(batch.column("text")):
                 n, size = last - first, len(tokens.hashes)
                 kinds = shared.classes[tokens.endings]
-                rows = features(tokens, shared.classes)
+                rows = features(tokens, shared.classes, len(shared.weights))
                 chance = np.empty(size)
                 for begin in range(0, size, _BATCH):
                     chosen = slice(begin, begin + _BATCH)
@@ -303,20 +339,22 @@ def language_model_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     kind = classes[by_ending.ending.to_numpy(np.int64)]
     mass = np.bincount(kind, by_ending["count"], CLASSES) + SMOOTHING * (np.bincount(kind, by_ending.words, CLASSES) + 1)
     words, log_counts, lowest = _frequent(counts)
-    start = np.zeros((FEATURE_ROWS, CLASSES), np.float32)
+    start = np.zeros((_table_rows(distinct), CLASSES), np.float32)
     model = Model(classes, start, words, log_counts, np.log10(mass))
     for turn in range(ROUNDS):
         light = spark.sparkContext.broadcast(replace(model, words=words[:0], log_counts=log_counts[:0]))
         part = training.where(F.pmod(F.xxhash64(F.lit(9), "doc_id"), F.lit(ROUNDS)) == turn).select("text")
         learned = (
-            part.mapInArrow(_trained(light), "part int, row int, times long, change array<float>")
+            part.mapInArrow(_trained(light), CHANGES)
+            .groupBy("part", F.floor(F.spark_partition_id() / LEARNERS_A_PART).alias("learners"))
+            .applyInArrow(_averaged, CHANGES)
             .groupBy("part")
-            .applyInArrow(_summed, "row int, change binary")
+            .applyInArrow(_averaged, CHANGES)
             .toArrow()
         )
         weights = model.weights.copy()
-        for row, change in zip(learned.column("row").to_pylist(), learned.column("change").to_pylist()):
-            weights[row] += np.frombuffer(change, np.float32)
+        if learned.num_rows:
+            weights[learned.column("row").to_numpy()] += _unpacked(learned)
         model = replace(model, weights=weights)
     texts = staged.save(
         source.mapInArrow(

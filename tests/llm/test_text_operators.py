@@ -218,9 +218,44 @@ def test_language_model_against_counted_words(spark, odd_texts):
         assert r.score < 1e-6
 
 
+def test_language_model_score_is_the_sum_over_words():
+    """Random weights, and one softmax at a time for comparison."""
+    rng = np.random.default_rng(5)
+    texts = pa.array(["One two  three two one", None, "", "zwei \u00fcber drei " * 40])
+    rows = maxent_lm._table_rows(3_000_000)
+    assert rows > 1 << 16
+    weights = rng.normal(size=(rows, maxent_lm.CLASSES)).astype(np.float32)
+    classes = rng.integers(0, maxent_lm.CLASSES, 1 << 16)
+    mass = rng.random(maxent_lm.CLASSES)
+    tokens = [run for _, _, run in maxent_lm.read_tokens(texts)]
+    words = np.unique(np.concatenate([run.hashes for run in tokens]))
+    model = maxent_lm.Model(classes, weights, words, rng.random(len(words)), mass)
+    batch = pa.RecordBatch.from_arrays([texts, pa.array(range(4)), pa.array([False] * 4)], ["text", "doc_id", "held_out"])
+    got = [x for out in maxent_lm._scored(SimpleNamespace(value=model))(iter([batch])) for x in out.to_pylist()]
+    expected = [0.0] * 4
+    for (first, _, run) in maxent_lm.read_tokens(texts):
+        places = maxent_lm.features(run, classes, rows)
+        for at, word in enumerate(run.hashes):
+            logits = [sum(float(weights[place, k]) for place in places[at]) for k in range(maxent_lm.CLASSES)]
+            kind = classes[run.endings[at]]
+            chance = math.exp(logits[kind]) / sum(map(math.exp, logits))
+            within = model.log_counts[np.searchsorted(words, word)] - mass[kind]
+            expected[first + run.row[at]] += math.log10(chance) + within
+    assert [x["log_counts"] + x["gain"] for x in got] == pytest.approx(expected, rel=1e-4)
+    assert [x["n_tokens"] for x in got] == [6, 1, 1, 121]
+
+
+def test_weights_are_averaged_by_their_updates():
+    rows = np.array([3, 700, 3])
+    change = np.repeat([[1.0], [2.0], [4.0]], maxent_lm.CLASSES, axis=1)
+    found = maxent_lm._averaged(pa.Table.from_batches([maxent_lm._changes(rows, np.array([1, 5, 2]), change)]))
+    assert found.column("row").to_pylist() == [3, 700] and found.column("times").to_pylist() == [3, 5]
+    assert maxent_lm._unpacked(found)[:, 0] == pytest.approx([3.0, 2.0])
+
+
 def test_language_model_learns_from_every_word():
     classes, none = np.ones(1 << 16, np.int64), np.zeros(0)
-    start = np.zeros((maxent_lm.FEATURE_ROWS, maxent_lm.CLASSES), np.float32)
+    start = np.zeros((maxent_lm.LEAST_ROWS, maxent_lm.CLASSES), np.float32)
     model = SimpleNamespace(value=maxent_lm.Model(classes, start, none, none, none))
     texts = pa.RecordBatch.from_pydict({"text": [prose(1, 500), "", "one two"]})
     learned = list(maxent_lm._trained(model)(iter([texts])))
