@@ -23,7 +23,7 @@ import corpus_pipeline
 from churnflow.llm import maxent_lm
 from churnflow.llm.edited_tokens import TokenCounter, edit, edited_token_counts, plant
 from churnflow.llm.graph import components
-from churnflow.llm.languages import identify_languages, train_languages
+from churnflow.llm.languages import identify_languages, lowest_score, train_languages
 from churnflow.llm.maxent_lm import language_model_scores
 from churnflow.llm.near_copies import drop_near_copies, near_copy_groups
 from churnflow.llm.page_text import extract_pages
@@ -154,6 +154,14 @@ def test_languages_of_held_out_texts(spark, odd_texts):
     assert identify_languages(docs.limit(1), None).first().lang_pred == "und"
 
 
+def test_every_labelled_text_counts_for_the_lowest_score(spark):
+    texts = [prose(i, 3 + i % 9, (ENGLISH, GERMAN)[i % 2]) + f" {i}" for i in range(6_000)]
+    docs = documents(spark, texts, {i: ("en", "de")[i % 2] for i in range(6_000)})
+    network = train_languages(docs.where("doc_id < 80"))
+    scores = sorted(r.score for r in identify_languages(docs, network).collect())
+    assert lowest_score(docs, network) == scores[5] / 2
+
+
 def test_corpus_keeps_only_texts_in_a_known_language(spark):
     pick = random.Random(4)
     texts = [prose(i, 5 + i, (ENGLISH, GERMAN)[i % 2]) for i in range(200)]
