@@ -165,3 +165,19 @@ def test_study_counts_every_holdout_row(spark, small_dir):
     cells = modelling.churn_model_study(spark, small_dir).select(F.expr("tp + fp + fn + tn")).collect()
     assert [x[0] for x in cells] == [rows, rows]
     assert modelling.churn_model_study_uncoded_rows(spark, small_dir).count() > 0
+
+
+def test_folds_and_candidates_are_fitted_side_by_side(spark, small_dir, monkeypatch):
+    from churnflow.operators.splits import with_fold
+
+    r = roles(spark, small_dir)
+    df = with_fold(fitting_rows(spark, small_dir, r), "row_id", 2).persist()
+    single_fit, fitted_alone = tr.logistic, []
+    monkeypatch.setattr(tr, "logistic", lambda *a: fitted_alone.append(a) or single_fit(*a))
+    together = tr.cross_validate(df, full_recipe(r), [0.1, 0.001], 2, 100)
+    assert not fitted_alone
+    alone = tr.cross_validate(df, full_recipe(r), [0.1, 0.001], 2, 100, shared_fit=False)
+    df.unpersist()
+    for a, b in zip(together, alone, strict=True):
+        assert (a.reg_param, a.fold, a.validation_rows) == (b.reg_param, b.fold, b.validation_rows)
+        assert a.roc_area_hard == pytest.approx(b.roc_area_hard, abs=1e-6)
