@@ -19,7 +19,7 @@ from churnflow.operators.cleaning import (
     impute_mode,
     latest_per_key,
 )
-from churnflow.operators.ordered import exact_quantiles, running_totals
+from churnflow.operators.ordered import exact_quantiles, quantiles_from_counts, running_totals
 from churnflow.operators.profiling import column_modes, crosstab, top_values
 from churnflow.operators.splits import with_fold, with_split
 
@@ -114,6 +114,22 @@ def test_exact_quantiles_small_cases(spark):
     assert edges == [1.0, 1.0, 1.0]
 
 
+def test_quantiles_of_several_count_columns(spark):
+    rng = random.Random(3)
+    rows = [(float(v), rng.randrange(4), rng.randrange(50) * (v > 700)) for v in range(1000)]
+    shares = [0.1, 0.25, 0.5, 0.999, 1.0]
+
+    def reached(column, q):
+        least, so_far = q * sum(r[column] for r in rows), 0
+        for r in rows:
+            so_far += r[column]
+            if r[column] and so_far >= least:
+                return r[0]
+
+    counts = spark.createDataFrame(rows, "value DOUBLE, a BIGINT, b BIGINT")
+    assert quantiles_from_counts(counts, shares, ["a", "b"]) == [[reached(c, q) for q in shares] for c in (1, 2)]
+
+
 def test_mode_ignores_gaps_and_breaks_ties_low(spark):
     df = spark.createDataFrame([("b",), ("a",), ("b",), ("a",), (None,), (None,), (None,), ("",)],
                                "plan STRING")
