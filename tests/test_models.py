@@ -181,3 +181,22 @@ def test_folds_and_candidates_are_fitted_side_by_side(spark, small_dir, monkeypa
     for a, b in zip(together, alone, strict=True):
         assert (a.reg_param, a.fold, a.validation_rows) == (b.reg_param, b.fold, b.validation_rows)
         assert a.roc_area_hard == pytest.approx(b.roc_area_hard, abs=1e-6)
+
+
+def test_models_of_all_rows_share_their_passes_and_equal_single_fits(spark, small_dir, monkeypatch):
+    r = roles(spark, small_dir)
+    recipe = full_recipe(r)
+    df = fitting_rows(spark, small_dir, r).persist()
+    single_fit, fitted_alone = tr.logistic, []
+    monkeypatch.setattr(tr, "logistic", lambda *a: fitted_alone.append(a) or single_fit(*a))
+    pre, model = tr.fit_pipeline(recipe, df, 0.01, 100)
+    both = tr.fit_logistics(pre, recipe, df, [0.1, 0.01], 100)
+    assert not fitted_alone
+    features = pre.transform(df).select("features", "label").persist()
+    for reg, found in zip((0.01, 0.1, 0.01), (model, *both), strict=True):
+        alone = single_fit(reg, 500, 1e-12).fit(features)
+        assert found.intercept == pytest.approx(alone.intercept, abs=1e-4)
+        assert found.coefficients.toArray() == pytest.approx(alone.coefficients.toArray(), abs=1e-4)
+        assert found.getRegParam() == reg
+    features.unpersist()
+    df.unpersist()
